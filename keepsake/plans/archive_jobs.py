@@ -157,7 +157,8 @@ def lookback_login_delta(
     archive = open_archive(spark, "lookback_delta")
     adopt_given(archive, spark, source_dir, LOGIN_HISTORY.staging_table)
     target = archive.read(LOGIN_HISTORY.staging_table)
-    mark = mark_or_floor(target, "event_timestamp")
+    stored_mark = archive.column_mark(LOGIN_HISTORY.staging_table, "event_timestamp")
+    mark = FLOOR_MICROS if stored_mark is None else stored_mark
     src = read_source(spark, source_dir, LOGIN_HISTORY)
     rows = lookback(src, target, "event_timestamp", mark, window_days * MICROS_PER_DAY, ["event_id"])
     run = to_micros(run_ts)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepsake.functions.timecols import FLOOR_MICROS, to_micros
-from keepsake.operators.incremental import after_mark, mark_or_floor, stamp, unseen
+from keepsake.operators.incremental import after_mark, stamp, unseen
 from keepsake.sources.archive import STAMP_COLUMN, Archive
 from keepsake.sources.feeds import CURSOR, NULL_SAFE_KEY, STRICT_KEY, Feed
 from keepsake.sources.scan import project
@@ -44,9 +44,10 @@ def rows_to_stage(source: DataFrame, feed: Feed, archive: Archive, table: str |
     src = project(source, feed.columns)
     if not archive.exists(table):
         return src
-    target = archive.read(table)
     if feed.rule == CURSOR:
-        return after_mark(src, feed.cursor, mark_or_floor(target, feed.cursor))
+        mark = archive.column_mark(table, feed.cursor)
+        return after_mark(src, feed.cursor, FLOOR_MICROS if mark is None else mark)
+    target = archive.read(table)
     if feed.rule in (STRICT_KEY, NULL_SAFE_KEY):
         ns = feed.rule == NULL_SAFE_KEY if null_safe is None else null_safe
         return unseen(src, target, feed.keys, null_safe=ns)
@@ -63,7 +64,7 @@ def load(source: DataFrame, feed: Feed, archive: Archive, run_ts: int | None = N
     table = table or feed.staging_table
     run_ts = now_stamp() if run_ts is None else run_ts
     delta = rows_to_stage(source, feed, archive, table, null_safe)
-    n = archive.append(table, stamp(delta, run_ts), run_ts)
+    n = archive.append(table, stamp(delta, run_ts), run_ts, ascending=feed.rule == CURSOR)
     return LoadResult(table, run_ts, n)
 
 

@@ -2,8 +2,8 @@
 
 Layout of a table ``T`` under an archive root::
 
-    <root>/T/batch-<stamp micros, 20 digits>-<attempt id>/part-*.parquet
-                                                          _SUCCESS
+    <root>/T/batch-<stamp micros, 20 digits>-<attempt id>[-asc]/part-*.parquet
+                                                                _SUCCESS
 
 A batch is one write with one load stamp. Spark's file committer moves task
 output into the batch directory at job commit and writes ``_SUCCESS`` last,
@@ -18,7 +18,9 @@ are read under that schema with NULL in columns they lack.
 
 The batch stamp is never below any ``archived_at`` value inside the batch,
 so a reader that wants rows stamped after ``m`` can skip whole batches with
-stamp ``<= m`` without opening them.
+stamp ``<= m`` without opening them. The ``-asc`` tag marks a cursor load,
+whose cursor values all lie above every earlier batch's; marks then read
+only the newest batches instead of the table's whole history.
 """
 
 from __future__ import annotations
@@ -48,10 +50,15 @@ class TableExistsError(ValueError):
     """An adopted table already has stored batches."""
 
 
+ASCENDING_TAG = "asc"
+
+
 @dataclass(frozen=True)
 class Batch:
     stamp: int
     path: str
+    # Every cursor value in the batch is above every value in earlier batches.
+    ascending: bool = False
 
 
 def _use_micros_timestamps(spark: SparkSession) -> None:
@@ -79,10 +86,13 @@ class Archive:
         names = glob_parent_names(self.spark, f"{self.path(table)}/{BATCH_PREFIX}*/_SUCCESS")
         by_stamp: dict[int, Batch] = {}
         for name in names:
-            stamp = int(name[len(BATCH_PREFIX) :].split("-")[0])
+            parts = name[len(BATCH_PREFIX) :].split("-")
+            stamp = int(parts[0])
             # Stamps strictly increase per table, so two committed attempts of
             # one stamp cannot both be current; the first one wins.
-            by_stamp.setdefault(stamp, Batch(stamp, f"{self.path(table)}/{name}"))
+            by_stamp.setdefault(
+                stamp, Batch(stamp, f"{self.path(table)}/{name}", ascending=parts[-1] == ASCENDING_TAG)
+            )
         return [by_stamp[s] for s in sorted(by_stamp)]
 
     def exists(self, table: str) -> bool:
@@ -141,14 +151,48 @@ class Archive:
                 return int(row["m"])
         return None
 
+    def column_mark(self, table: str, column: str) -> int | None:
+        """Latest non-NULL value of ``column`` stored, in epoch micros.
+
+        Cursor loads only append rows above every stored value and tag their
+        batches as ascending, so the newest non-empty batch of an ascending
+        run holds the maximum: a run costs one batch, not the whole history.
+        Below the first untagged batch (a lookback load, say) the rest of the
+        table is scanned once.
+        """
+        batches = self.batches(table)
+        if not batches:
+            return None
+        schema = self.schema(table, batches)
+        for i in range(len(batches) - 1, -1, -1):
+            b = batches[i]
+            if b.ascending or i == 0:
+                paths = [b.path]
+            else:
+                paths = [x.path for x in batches[: i + 1]]
+            row = (
+                self.spark.read.schema(schema)
+                .parquet(*paths)
+                .agg(F.unix_micros(F.max(column)).alias("m"))
+                .first()
+            )
+            if row is not None and row["m"] is not None:
+                return int(row["m"])
+            if len(paths) > 1:
+                return None
+        return None
+
     # ---- writing -------------------------------------------------------
 
-    def append(self, table: str, df: DataFrame, stamp: int, *, check_stamp: bool = True) -> int:
+    def append(self, table: str, df: DataFrame, stamp: int, *, check_stamp: bool = True,
+               ascending: bool = False) -> int:
         """Write ``df`` as one batch and return the number of rows written.
 
         Widens the stored schema first (new columns are NULL in old rows,
         dropped ones NULL in new rows; a type change is an error). With
         ``check_stamp`` the stamp must be later than every stored batch.
+        ``ascending`` tags a batch whose cursor values all lie above every
+        stored one, which lets later marks read only the newest batches.
         """
         batches = self.batches(table)
         if batches:
@@ -157,7 +201,8 @@ class Archive:
                     f"stamp {stamp} of {table} is not later than stored stamp {batches[-1].stamp}"
                 )
             df = align(df, widen(self.schema(table, batches), df.schema))
-        target = f"{self.path(table)}/{BATCH_PREFIX}{stamp:020d}-{uuid.uuid4().hex[:12]}"
+        tag = f"-{ASCENDING_TAG}" if ascending else ""
+        target = f"{self.path(table)}/{BATCH_PREFIX}{stamp:020d}-{uuid.uuid4().hex[:12]}{tag}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         _use_micros_timestamps(self.spark)

@@ -38,3 +38,22 @@ def test_adopted_table_keeps_its_rows_and_stamps(spark, workdir):
     assert arch.latest_stamp("t") == 9
     assert arch.stamp_mark("t") == 9
     assert high_water_mark(arch.read("t"), "archived_at") == 9
+
+
+def test_marks_read_newest_batches_and_fall_back_below_untagged_ones(spark, workdir):
+    arch = Archive(spark, workdir)
+
+    def rows(*vals):
+        return spark.createDataFrame([(v,) for v in vals], "c bigint").select(F.timestamp_micros("c").alias("ts"))
+
+    arch.append("t", rows(5, 7), 10)
+    # an untagged load holding only values below the current maximum
+    arch.append("t", rows(3), 20)
+    assert arch.column_mark("t", "ts") == 7
+    arch.append("t", rows(9), 30, ascending=True)
+    arch.append("t", spark.createDataFrame([], "ts timestamp"), 40, ascending=True)
+    assert arch.column_mark("t", "ts") == 9
+    assert high_water_mark(arch.read("t"), "ts") == 9
+    empty = Archive(spark, workdir + "/e")
+    empty.append("t", spark.createDataFrame([(None,)], "ts timestamp"), 10)
+    assert empty.column_mark("t", "ts") is None
