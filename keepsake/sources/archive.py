@@ -185,7 +185,7 @@ class Archive:
     # ---- writing -------------------------------------------------------
 
     def append(self, table: str, df: DataFrame, stamp: int, *, check_stamp: bool = True,
-               ascending: bool = False) -> int:
+               ascending: bool = False, rebalance: bool = True) -> int:
         """Write ``df`` as one batch and return the number of rows written.
 
         Widens the stored schema first (new columns are NULL in old rows,
@@ -193,6 +193,8 @@ class Archive:
         ``check_stamp`` the stamp must be later than every stored batch.
         ``ascending`` tags a batch whose cursor values all lie above every
         stored one, which lets later marks read only the newest batches.
+        ``rebalance`` lets adaptive execution size the output files, so a small
+        delta cut from a large scan does not leave one tiny file per task.
         """
         batches = self.batches(table)
         if batches:
@@ -205,6 +207,8 @@ class Archive:
         target = f"{self.path(table)}/{BATCH_PREFIX}{stamp:020d}-{uuid.uuid4().hex[:12]}{tag}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if rebalance:
+            counted = counted.hint("rebalance")
         _use_micros_timestamps(self.spark)
         counted.write.mode("errorifexists").parquet(target)
         return int(obs.get["rows"])
