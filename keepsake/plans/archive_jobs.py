@@ -77,6 +77,23 @@ def stage_tag_references(spark: SparkSession, source_dir: str, run_ts: datetime
     return archive.read_batch(res.table, res.stamp)
 
 
+def append_login_run(spark: SparkSession, source_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Append one login load to the staging archive and return the whole table.
+
+    Existing rows come back unchanged; the new batch is added beside them.
+    Nothing is updated, deleted or deduplicated.
+    """
+    archive = open_archive(spark, "append_run")
+    adopt_given(archive, spark, source_dir, LOGIN_HISTORY.staging_table)
+    load(read_table(spark, source_dir, "login_history"), LOGIN_HISTORY, archive, to_micros(run_ts))
+    return archive.read(LOGIN_HISTORY.staging_table)
+
+
+def project_query_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Query history with its 54 declared columns, in order."""
+    return read_source(spark, source_dir, QUERY_HISTORY)
+
+
 def initial_load(spark: SparkSession, source_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """First load of query history: no staging table, so every row is stored."""
     archive = open_archive(spark, "initial_load")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keepsake.plans.staging import load, now_stamp, promote_feed
@@ -68,5 +69,30 @@ def run_archive(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def failures(report_errors: dict[str, Exception]) -> str:
-    return "; ".join(f"{k}: {v}" for k, v in report_errors.items())
+def promotion_parity(spark: SparkSession, archive: Archive, feeds: list[Feed] | None = None) -> DataFrame:
+    """Per feed: staging and mart row counts and their multiset differences.
+
+    After a complete promotion the mart equals staging as a multiset, so
+    both differences are 0. Rows of both tables are tagged by side and
+    grouped on every column (NULLs group together), giving each distinct
+    row's multiplicity on each side in one shuffle; a row stored twice in
+    staging but once in the mart counts as missing once.
+    """
+    feeds = feeds or list(FEEDS.values())
+    out = None
+    for feed in feeds:
+        stg = archive.read(feed.staging_table)
+        mart = archive.read(feed.mart_table) if archive.exists(feed.mart_table) else stg.where("false")
+        cols = stg.columns
+        both = stg.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__m")).unionByName(
+            mart.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__m"))
+        )
+        per_row = both.groupBy(*cols).agg(F.sum("__s").alias("s"), F.sum("__m").alias("m"))
+        part = per_row.agg(
+            F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("staging_rows"),
+            F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("mart_rows"),
+            F.coalesce(F.sum(F.greatest(F.col("s") - F.col("m"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_in_mart"),
+            F.coalesce(F.sum(F.greatest(F.col("m") - F.col("s"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_in_mart"),
+        ).select(F.lit(feed.name).alias("feed"), "staging_rows", "mart_rows", "missing_in_mart", "extra_in_mart")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepsake.functions.timecols import FLOOR_MICROS, to_micros
-from keepsake.operators.incremental import after_mark, stamp, unseen
+from keepsake.operators.incremental import after_mark, lookback, stamp, unseen
 from keepsake.sources.archive import STAMP_COLUMN, Archive
 from keepsake.sources.feeds import CURSOR, NULL_SAFE_KEY, STRICT_KEY, Feed
 from keepsake.sources.scan import project
@@ -68,6 +68,30 @@ def load(source: DataFrame, feed: Feed, archive: Archive, run_ts: int | None = N
     return LoadResult(table, run_ts, n)
 
 
+def lookback_load(source: DataFrame, feed: Feed, archive: Archive, window_micros: int,
+                  run_ts: int | None = None, identity: tuple[str, ...] | None = None,
+                  table: str | None = None) -> LoadResult:
+    """Stage with a lookback: re-read ``window`` before the mark, keep unseen identities.
+
+    Recovers rows the strict cursor rule loses (ties and late arrivals within
+    the window). Both sides are cut to the window before the anti join, so
+    only the archive's tail is read. The batch is not tagged ascending, since
+    it may hold values below the mark.
+    """
+    table = table or feed.staging_table
+    run_ts = now_stamp() if run_ts is None else run_ts
+    src = project(source, feed.columns)
+    keys = list(identity or feed.identity or feed.columns)
+    if archive.exists(table):
+        mark = archive.column_mark(table, feed.cursor)
+        mark = FLOOR_MICROS if mark is None else mark
+        delta = lookback(src, archive.read(table), feed.cursor, mark, window_micros, keys)
+    else:
+        delta = src
+    n = archive.append(table, stamp(delta, run_ts), run_ts)
+    return LoadResult(table, run_ts, n)
+
+
 def rows_to_promote(archive: Archive, staging: str, mart: str) -> tuple[DataFrame, int | None]:
     """Staging rows stamped after the mart's mark, and the batch stamp to use.
 
