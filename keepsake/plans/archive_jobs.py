@@ -26,16 +26,9 @@ from keepsake.functions.timecols import (
     utc,
     whole_seconds_between,
 )
-from keepsake.operators.incremental import (
-    after_mark,
-    latest,
-    lookback,
-    mark_or_floor,
-    stamp,
-    unseen,
-)
+from keepsake.operators.incremental import after_mark, latest, mark_or_floor, stamp, unseen
 from keepsake.operators.schema import drift
-from keepsake.plans.staging import load, promote
+from keepsake.plans.staging import load, lookback_load, promote
 from keepsake.sources.archive import STAMP_COLUMN, Archive, StampNotIncreasingError
 from keepsake.sources.feeds import FEEDS, LOGIN_HISTORY, QUERY_HISTORY, SESSIONS, TAG_REFERENCES
 from keepsake.sources.scan import read_source, read_table
@@ -173,14 +166,9 @@ def lookback_login_delta(
     """Recover late and tied logins inside a window before the mark, by event_id."""
     archive = open_archive(spark, "lookback_delta")
     adopt_given(archive, spark, source_dir, LOGIN_HISTORY.staging_table)
-    target = archive.read(LOGIN_HISTORY.staging_table)
-    stored_mark = archive.column_mark(LOGIN_HISTORY.staging_table, "event_timestamp")
-    mark = FLOOR_MICROS if stored_mark is None else stored_mark
-    src = read_source(spark, source_dir, LOGIN_HISTORY)
-    rows = lookback(src, target, "event_timestamp", mark, window_days * MICROS_PER_DAY, ["event_id"])
-    run = to_micros(run_ts)
-    archive.append(LOGIN_HISTORY.staging_table, stamp(rows, run), run)
-    return archive.read_batch(LOGIN_HISTORY.staging_table, run)
+    src = read_table(spark, source_dir, "login_history")
+    res = lookback_load(src, LOGIN_HISTORY, archive, window_days * MICROS_PER_DAY, to_micros(run_ts))
+    return archive.read_batch(res.table, res.stamp)
 
 
 def dedup_login_archive(spark: SparkSession, source_dir: str) -> DataFrame:
