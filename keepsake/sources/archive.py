@@ -70,11 +70,25 @@ def _use_micros_timestamps(spark: SparkSession) -> None:
 
 
 class Archive:
-    """A namespace of append-only tables under one root folder."""
+    """A namespace of append-only tables under one root folder.
+
+    Each table has one writer. Batch listings are cached per instance and
+    refreshed by that instance's own appends; ``refresh`` drops the cache when
+    another process may have written.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._listing: dict[str, list[Batch]] = {}
+        self._lock = threading.Lock()
+
+    def refresh(self, table: str | None = None) -> None:
+        with self._lock:
+            if table is None:
+                self._listing.clear()
+            else:
+                self._listing.pop(table, None)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -83,6 +97,16 @@ class Archive:
 
     def batches(self, table: str) -> list[Batch]:
         """Committed batches of ``table``, oldest first (one per stamp)."""
+        with self._lock:
+            cached = self._listing.get(table)
+        if cached is not None:
+            return list(cached)
+        found = self._list(table)
+        with self._lock:
+            self._listing[table] = found
+        return list(found)
+
+    def _list(self, table: str) -> list[Batch]:
         names = glob_parent_names(self.spark, f"{self.path(table)}/{BATCH_PREFIX}*/_SUCCESS")
         by_stamp: dict[int, Batch] = {}
         for name in names:
@@ -210,7 +234,10 @@ class Archive:
         if rebalance:
             counted = counted.hint("rebalance")
         _use_micros_timestamps(self.spark)
-        counted.write.mode("errorifexists").parquet(target)
+        try:
+            counted.write.mode("errorifexists").parquet(target)
+        finally:
+            self.refresh(table)
         return int(obs.get["rows"])
 
     def adopt(self, table: str, df: DataFrame) -> int:
