@@ -29,6 +29,4 @@ def fingerprint(text: Column | str) -> Column:
 def word_tokens(text: Column | str) -> Column:
     """Distinct lower-case word tokens of a fingerprint, for set similarity."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.array_distinct(
-        F.filter(F.split(c, r"[^\p{L}\p{N}_?]+"), lambda t: F.length(t) > 0)
-    )
+    return F.array_distinct(F.array_remove(F.split(c, r"[^\p{L}\p{N}_?]+"), ""))

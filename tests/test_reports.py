@@ -8,7 +8,6 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from keepsake.functions.text import fingerprint
 from keepsake.plans import cost as C
