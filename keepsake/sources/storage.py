@@ -25,28 +25,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct sub-directories of ``path`` (empty if it is absent)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the plain files directly under ``path``."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isFile())
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a file this process wrote itself (used for simulated failures)."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, False)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for durable intermediate data.
 
