@@ -13,6 +13,18 @@ STRING_LITERAL = r"'[^']*'"
 NUMBER = r"(?<![\p{L}\p{N}_])[0-9]+(?:\.[0-9]+)?(?![\p{L}\p{N}_])"
 WHITESPACE = r"\s+"
 
+# SQL keywords, common function names and the literal placeholder: words that
+# nearly every statement shares, left out when comparing statements by the
+# tables, columns and other names they use.
+SQL_STOP_WORDS = (
+    "?", "select", "from", "where", "and", "or", "not", "in", "is", "null", "as", "on", "join",
+    "inner", "left", "right", "outer", "full", "cross", "group", "by", "order", "having", "limit",
+    "offset", "union", "all", "distinct", "case", "when", "then", "else", "end", "insert", "into",
+    "values", "update", "set", "delete", "merge", "using", "matched", "create", "table", "view",
+    "replace", "drop", "alter", "with", "copy", "file_format", "type", "count", "sum", "min", "max",
+    "avg", "asc", "desc", "between", "like", "exists", "true", "false", "show", "describe", "use",
+)
+
 
 def fingerprint(text: Column | str) -> Column:
     """Normalised statement text: comments removed, literals replaced by '?',
@@ -27,6 +39,7 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def word_tokens(text: Column | str) -> Column:
-    """Distinct lower-case word tokens of a fingerprint, for set similarity."""
+    """Distinct words of a fingerprint other than SQL keywords, for set similarity."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.array_distinct(F.array_remove(F.split(c, r"[^\p{L}\p{N}_?]+"), ""))
+    words = F.array_distinct(F.array_remove(F.split(c, r"[^\p{L}\p{N}_?]+"), ""))
+    return F.array_except(words, F.array(*[F.lit(w) for w in SQL_STOP_WORDS]))

@@ -81,6 +81,7 @@ class Archive:
         self.spark = spark
         self.root = root.rstrip("/")
         self._listing: dict[str, list[Batch]] = {}
+        self._schemas: dict[str, StructType] = {}
         self._lock = threading.Lock()
 
     def refresh(self, table: str | None = None) -> None:
@@ -126,7 +127,15 @@ class Archive:
         batches = self.batches(table) if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"archive table {table} does not exist")
-        return self.spark.read.parquet(batches[-1].path).schema
+        path = batches[-1].path
+        with self._lock:
+            known = self._schemas.get(path)
+        if known is None:
+            # a committed batch never changes, so its footer is read once
+            known = self.spark.read.parquet(path).schema
+            with self._lock:
+                self._schemas[path] = known
+        return known
 
     def read(self, table: str, after: int | None = None) -> DataFrame:
         """All stored rows, or only those of batches stamped after ``after``.
