@@ -73,17 +73,20 @@ def lookback(
     mark: int,
     window_micros: int,
     identity,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Re-read ``[mark - window, ...)`` and keep rows whose identity is not stored.
 
     Both sides are cut to the same cursor range before the anti join, so the
-    join's build side is only the archive's tail, not its whole history. A
-    NULL identity never matches and is kept; NULL cursors are excluded.
+    join's build side is only the archive's tail, not its whole history.
+    With ``null_safe`` NULLs in the identity match each other (use it when the
+    identity is every column); otherwise a NULL identity never matches and the
+    row is kept. NULL cursors are excluded.
     """
     lower = ts_lit(mark - window_micros)
     s = src.where(F.col(cursor) >= lower)
     t = target.where(F.col(cursor) >= lower)
-    return unseen(s, t, identity, null_safe=False)
+    return unseen(s, t, identity, null_safe=null_safe)
 
 
 def latest(df: DataFrame, identity, order: list[Column]) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keepsake.plans.staging import load, now_stamp, promote_feed
-from keepsake.sources.archive import Archive
+from keepsake.sources.archive import ASCENDING_TAG, BATCH_PREFIX, Archive
+from keepsake.sources.storage import glob_dir_names
 from keepsake.sources.feeds import FEEDS, Feed
 
 REPORT_SCHEMA = StructType(
@@ -96,3 +97,40 @@ def promotion_parity(spark: SparkSession, archive: Archive, feeds: list[Feed] |
         ).select(F.lit(feed.name).alias("feed"), "staging_rows", "mart_rows", "missing_in_mart", "extra_in_mart")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def batch_inventory(spark: SparkSession, archive: Archive, tables: list[str]) -> DataFrame:
+    """Every batch directory of the given tables: stamp, tag, commit state, rows.
+
+    Committed batches are counted in one job per table from the Parquet
+    files' own metadata (``_metadata.file_path``), so no column is decoded.
+    Attempts without a commit marker are listed with NULL rows; readers
+    ignore them.
+    """
+    out = None
+    for table in tables:
+        committed = {b.path.rsplit("/", 1)[-1] for b in archive.batches(table)}
+        names = glob_dir_names(spark, f"{archive.path(table)}/{BATCH_PREFIX}*")
+        meta = spark.createDataFrame(
+            [(table, n, int(n[len(BATCH_PREFIX):].split("-")[0]), n.endswith("-" + ASCENDING_TAG), n in committed)
+             for n in names],
+            "table_name string, batch string, stamp_micros bigint, ascending boolean, committed boolean",
+        )
+        if committed:
+            counts = (
+                archive.read(table)
+                .select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("batch"))
+                .groupBy("batch")
+                .agg(F.count(F.lit(1)).alias("rows"))
+            )
+            meta = meta.join(counts, "batch", "left").withColumn(
+                "rows", F.when(F.col("committed"), F.coalesce(F.col("rows"), F.lit(0)))
+            )
+        else:
+            meta = meta.withColumn("rows", F.lit(None).cast("bigint"))
+        part = meta.select(
+            "table_name", "batch", F.timestamp_micros("stamp_micros").alias("stamp"), "ascending", "committed",
+            F.col("rows").cast("bigint").alias("rows"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -70,13 +70,15 @@ def load(source: DataFrame, feed: Feed, archive: Archive, run_ts: int | None = N
 
 def lookback_load(source: DataFrame, feed: Feed, archive: Archive, window_micros: int,
                   run_ts: int | None = None, identity: tuple[str, ...] | None = None,
-                  table: str | None = None) -> LoadResult:
+                  table: str | None = None, null_safe: bool = False) -> LoadResult:
     """Stage with a lookback: re-read ``window`` before the mark, keep unseen identities.
 
     Recovers rows the strict cursor rule loses (ties and late arrivals within
     the window). Both sides are cut to the window before the anti join, so
     only the archive's tail is read. The batch is not tagged ascending, since
-    it may hold values below the mark.
+    it may hold values below the mark. Using every column as the identity
+    (with ``null_safe``) also captures revised rows, which ``latest`` can then
+    reduce to the newest version.
     """
     table = table or feed.staging_table
     run_ts = now_stamp() if run_ts is None else run_ts
@@ -85,7 +87,7 @@ def lookback_load(source: DataFrame, feed: Feed, archive: Archive, window_micros
     if archive.exists(table):
         mark = archive.column_mark(table, feed.cursor)
         mark = FLOOR_MICROS if mark is None else mark
-        delta = lookback(src, archive.read(table), feed.cursor, mark, window_micros, keys)
+        delta = lookback(src, archive.read(table), feed.cursor, mark, window_micros, keys, null_safe)
     else:
         delta = src
     n = archive.append(table, stamp(delta, run_ts), run_ts)

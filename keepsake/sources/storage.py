@@ -59,3 +59,12 @@ def glob_parent_names(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return sorted(st.getPath().getParent().getName() for st in found)
+
+
+def glob_dir_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the directories matching a glob pattern."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return sorted(st.getPath().getName() for st in found if st.isDirectory())

@@ -57,3 +57,17 @@ def test_marks_read_newest_batches_and_fall_back_below_untagged_ones(spark, work
     empty = Archive(spark, workdir + "/e")
     empty.append("t", spark.createDataFrame([(None,)], "ts timestamp"), 10)
     assert empty.column_mark("t", "ts") is None
+
+
+def test_inventory_lists_batches_with_rows_and_uncommitted_attempts(spark, workdir):
+    from keepsake.plans.archive_run import batch_inventory
+
+    arch = Archive(spark, workdir)
+    arch.append("t", spark.createDataFrame([(1,), (2,)], "id bigint"), 100)
+    arch.append("t", spark.createDataFrame([(3,)], "id bigint"), 200, ascending=True)
+    # an attempt that died before its commit marker was written
+    spark.createDataFrame([(9,)], "id bigint").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{arch.path('t')}/batch-{300:020d}-deadattempt")
+    got = sorted((r.committed, r.ascending, r.rows) for r in batch_inventory(spark, arch, ["t"]).collect())
+    assert got == [(False, False, None), (True, False, 2), (True, True, 1)]
