@@ -70,6 +70,27 @@ def run_archive(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def archive_null_report(spark: SparkSession, archive: Archive, feeds: list[Feed] | None = None) -> DataFrame:
+    """The declared not-null rules over whole archive tables, one pass per table.
+
+    Staging tables carry their feed's rules; every mart must have a stamp on
+    every row. Rows are only counted, never removed.
+    """
+    from keepsake.plans.archive_jobs import null_counts
+
+    feeds = feeds or list(FEEDS.values())
+    out = None
+    for feed in feeds:
+        for table, columns in ((feed.staging_table, list(feed.not_null)), (feed.mart_table, ["archived_at"])):
+            if not columns or not archive.exists(table):
+                continue
+            part = null_counts(archive.read(table), table, columns)
+            out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "table_name string, column_name string, null_rows bigint, passed boolean")
+    return out
+
+
 def promotion_parity(spark: SparkSession, archive: Archive, feeds: list[Feed] | None = None) -> DataFrame:
     """Per feed: staging and mart row counts and their multiset differences.
 

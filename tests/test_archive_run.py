@@ -39,3 +39,19 @@ def test_run_stages_promotes_and_skips_a_failed_feed(spark, workdir):
     parity = {r.feed: (r.staging_rows, r.mart_rows, r.missing_in_mart, r.extra_in_mart)
               for r in promotion_parity(spark, arch, feeds[:2]).collect()}
     assert parity == {"events": (3, 3, 0, 0), "tags": (3, 3, 0, 0)}
+
+
+def test_archive_null_report_covers_staging_rules_and_mart_stamps(spark, workdir):
+    from keepsake.plans.archive_run import archive_null_report
+
+    feed = Feed("events", "id STRING, ts TIMESTAMP", CURSOR, cursor="ts", not_null=("id", "ts"))
+    arch = Archive(spark, workdir)
+    src = spark.createDataFrame([("a", at(1)), (None, at(2)), ("c", None)], "id string, ts timestamp")
+    run_archive(spark, arch, {"events": src}, to_micros(at(5)), [feed])
+    got = {(r.table_name, r.column_name): (r.null_rows, r.passed) for r in archive_null_report(spark, arch, [feed]).collect()}
+    assert got == {
+        ("stg_events", "id"): (1, False),
+        ("stg_events", "ts"): (1, False),
+        ("events_archive", "archived_at"): (0, True),
+    }
+    assert arch.read("stg_events").count() == 3
