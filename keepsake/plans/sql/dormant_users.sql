@@ -10,4 +10,4 @@ WITH act AS (
 )
 SELECT a.grantee_name, o.last_login, a.active_roles
 FROM act a LEFT JOIN ok o ON o.user_name = a.grantee_name
-WHERE o.last_login IS NULL OR o.last_login < TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 30 DAY
+WHERE o.last_login IS NULL OR o.last_login < TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 720 HOUR
