@@ -153,3 +153,19 @@ def test_credit_forecast_follows_a_linear_trend(spark, workdir):
     for i, r in enumerate(got):
         assert r.predicted_credits == pytest.approx(intercept + slope * (28 + i), abs=1e-6)
         assert math.isclose(r.upper_credits, r.predicted_credits, abs_tol=1e-6)
+
+
+def test_exact_percentiles_match_numpy_on_a_hot_group(spark):
+    from keepsake.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(3)
+    hot = rng.integers(0, 400, 30_000)
+    rows = [("hot", int(v)) for v in hot] + [("pair", 1), ("pair", 10), ("one", 7), (None, 2), (None, 4), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: (r.n, r.p50, r.p95) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.95], ["p50", "p95"], 200).collect()}
+    groups = {"hot": hot, "pair": np.array([1, 10]), "one": np.array([7]), None: np.array([2, 4])}
+    for g, vals in groups.items():
+        n, p50, p95 = got[g]
+        assert n == len(vals)
+        assert p50 == pytest.approx(float(np.quantile(vals, 0.5)))
+        assert p95 == pytest.approx(float(np.quantile(vals, 0.95)))
