@@ -52,11 +52,14 @@ def unseen(src: DataFrame, target: DataFrame, keys, null_safe: bool) -> DataFram
     Written as a left anti equi-join, so Spark plans a hash or sort-merge
     join (``<=>`` keys included) rather than a nested loop. The target is
     the build side and grows with the archive, so no broadcast is forced;
-    adaptive execution may still pick one when the target is small.
+    adaptive execution may still pick one when the target is small. The
+    target's keys are de-duplicated first: repeats collapse on the map side,
+    so a key stored many times cannot swamp one join task (the build side of
+    an anti join cannot be split for skew).
     """
     keys = list(keys)
     renamed = [f"__key{i}" for i in range(len(keys))]
-    right = target.select(*[target[k].alias(r) for k, r in zip(keys, renamed)])
+    right = target.select(*[target[k].alias(r) for k, r in zip(keys, renamed)]).distinct()
     cond = _key_condition(src, right, list(zip(keys, renamed)), null_safe)
     return src.join(right, cond, "left_anti")
 
