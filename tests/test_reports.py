@@ -83,6 +83,7 @@ def test_approx_percentiles_within_rank_bound(spark, workdir):
 
 
 def test_approx_distinct_users_exact_for_small_and_close_for_large(spark, workdir):
+    # made-up statements from generated user names
     rows = []
     for day, users in ((0, 37), (1, 5000)):
         for u in range(users):
@@ -118,6 +119,7 @@ def test_brute_force_windows_against_brute_force(spark, workdir):
 
 
 def test_login_anomaly_scores_against_leave_one_out_shares(spark, workdir):
+    # made-up logins: nine habitual ones and one from a new address, client, hour and factor
     specs = [(i, T0 + timedelta(hours=9, minutes=i), "u", "10.0.0.1", "SNOWSQL", "PASSWORD") for i in range(9)]
     specs += [(99, T0 + timedelta(hours=3), "u", "192.0.2.7", "JDBC", "SAML")]
     rows = [{"event_id": e, "event_timestamp": t, "user_name": u, "client_ip": ip, "reported_client_type": c,
