@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepsake.operators.schema import align, widen
-from keepsake.sources.storage import glob_parent_names
+from keepsake.sources.storage import glob_parent_names, glob_table_names
 
 BATCH_PREFIX = "batch-"
 STAMP_COLUMN = "archived_at"
@@ -120,6 +120,18 @@ class Archive:
             )
         return [by_stamp[s] for s in sorted(by_stamp)]
 
+    def tables(self) -> list[str]:
+        """Names of the tables under the root that have at least one committed batch."""
+        return glob_table_names(self.spark, f"{self.root}/*/{BATCH_PREFIX}*/_SUCCESS")
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose every stored table as a temporary view for Spark SQL."""
+        names = []
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
     def exists(self, table: str) -> bool:
         return bool(self.batches(table))
 

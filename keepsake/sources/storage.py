@@ -68,3 +68,12 @@ def glob_dir_names(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return sorted(st.getPath().getName() for st in found if st.isDirectory())
+
+
+def glob_table_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the grandparent directories of the files matching a glob pattern."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return sorted({st.getPath().getParent().getParent().getName() for st in found})

@@ -71,3 +71,12 @@ def test_inventory_lists_batches_with_rows_and_uncommitted_attempts(spark, workd
     ).parquet(f"{arch.path('t')}/batch-{300:020d}-deadattempt")
     got = sorted((r.committed, r.ascending, r.rows) for r in batch_inventory(spark, arch, ["t"]).collect())
     assert got == [(False, False, None), (True, False, 2), (True, True, 1)]
+
+
+def test_stored_tables_are_exposed_to_spark_sql(spark, workdir):
+    arch = Archive(spark, workdir)
+    arch.append("a", spark.createDataFrame([(1,)], "id bigint"), 10)
+    arch.append("b", spark.createDataFrame([(2,), (3,)], "id bigint"), 10)
+    assert arch.tables() == ["a", "b"]
+    assert arch.register_views("arch_") == ["arch_a", "arch_b"]
+    assert spark.sql("SELECT count(*) AS n FROM arch_b").first().n == 2
