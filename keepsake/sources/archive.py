@@ -251,9 +251,12 @@ class Archive:
         tag = f"-{ASCENDING_TAG}" if ascending else ""
         target = f"{self.path(table)}/{BATCH_PREFIX}{stamp:020d}-{uuid.uuid4().hex[:12]}{tag}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if rebalance:
-            counted = counted.hint("rebalance")
+            df = df.hint("rebalance")
+        # Observed after the last shuffle, so the count runs in the write's
+        # result stage, whose per-partition updates Spark applies once even
+        # when a lost executor makes earlier stages run again.
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         _use_micros_timestamps(self.spark)
         try:
             counted.write.mode("errorifexists").parquet(target)
