@@ -230,7 +230,7 @@ class Archive:
     # ---- writing -------------------------------------------------------
 
     def append(self, table: str, df: DataFrame, stamp: int, *, check_stamp: bool = True,
-               ascending: bool = False, rebalance: bool = True) -> int:
+               ascending: bool = False, rebalance: bool | None = None) -> int:
         """Write ``df`` as one batch and return the number of rows written.
 
         Widens the stored schema first (new columns are NULL in old rows,
@@ -239,7 +239,10 @@ class Archive:
         ``ascending`` tags a batch whose cursor values all lie above every
         stored one, which lets later marks read only the newest batches.
         ``rebalance`` lets adaptive execution size the output files, so a small
-        delta cut from a large scan does not leave one tiny file per task.
+        delta cut from a large scan does not leave one tiny file per task. By
+        default it applies to appends to an existing table; a first load copies
+        a whole history, whose scan splits already give well-sized files, and
+        rebalancing it would shuffle all of it.
         """
         batches = self.batches(table)
         if batches:
@@ -251,6 +254,8 @@ class Archive:
         tag = f"-{ASCENDING_TAG}" if ascending else ""
         target = f"{self.path(table)}/{BATCH_PREFIX}{stamp:020d}-{uuid.uuid4().hex[:12]}{tag}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        if rebalance is None:
+            rebalance = bool(batches)
         if rebalance:
             df = df.hint("rebalance")
         # Observed after the last shuffle, so the count runs in the write's
