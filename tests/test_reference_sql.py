@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from keepsake.plans import archive_jobs as A
 from keepsake.plans import cost as C
@@ -31,6 +32,7 @@ CASES = {
     "stamp_login_batch": A.stamp_login_batch,
     "scan_sessions": A.scan_sessions,
     "source_freshness": A.source_freshness,
+    "schema_drift": A.schema_drift,
     "lookback_login_delta": A.lookback_login_delta,
     "dedup_login_archive": A.dedup_login_archive,
     "current_tag_assignments": A.current_tag_assignments,
@@ -119,3 +121,21 @@ def test_matches_reference_sql(spark, tables, name):
     assert df.columns == want_cols
     got = Counter(tuple(norm(v) for v in r) for r in df.collect())
     assert got == want, f"only spark: {list((got - want).elements())[:3]} only sql: {list((want - got).elements())[:3]}"
+
+
+def test_schema_drift_found_by_both(spark, sf_small, workdir):
+    from keepsake.sources.feeds import FEEDS
+
+    # copies keep the sources' microsecond UTC timestamps, as DuckDB reads INT96 as zone-less
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    for name in FEEDS:
+        df = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        if name == "sessions":
+            # a made-up drifted view: one column gone, one new, one retyped
+            df = df.drop("closed_reason").withColumn("region", F.lit("eu")).withColumn("is_open", F.col("is_open").cast("string"))
+        df.write.parquet(f"{workdir}/{name}.parquet")
+    got = sorted(tuple(r) for r in A.schema_drift(spark, workdir).collect())
+    expected = [("sessions", "closed_reason", "missing"), ("sessions", "is_open", "retyped"), ("sessions", "region", "added")]
+    assert got == expected
+    con = duck(workdir)
+    assert sorted(con.execute((SQL_DIR / "schema_drift.sql").read_text()).fetchall()) == expected
