@@ -180,3 +180,22 @@ def test_not_null_counts_leave_rows_in_place(spark):
     assert df.count() == 4
     empty = null_counts(df.where(F.lit(False)), "t", ["query_id"]).collect()[0]
     assert (empty.null_rows, empty.passed) == (0, True)
+
+
+def test_all_column_lookback_captures_revisions_once(spark, workdir):
+    from keepsake.functions.timecols import MICROS_PER_HOUR
+    from keepsake.plans.staging import lookback_load
+
+    meter = Feed("meter", "hour TIMESTAMP, wh BIGINT, credits DECIMAL(38,9), note STRING", CURSOR, cursor="hour")
+    schema = "hour timestamp, wh bigint, credits decimal(38,9), note string"
+    arch = Archive(spark, workdir)
+    load(spark.createDataFrame([(at(10), 1, Decimal("1.0"), None)], schema), meter, arch, stamp(1))
+    # a revised figure for the stored hour, another warehouse's row for it, and a repeat of the stored row
+    later = spark.createDataFrame(
+        [(at(10), 1, Decimal("1.5"), None), (at(10), 2, Decimal("3.0"), None), (at(10), 1, Decimal("1.0"), None)], schema
+    )
+    cols = meter.columns
+    res = lookback_load(later, meter, arch, 24 * MICROS_PER_HOUR, stamp(2), identity=cols, null_safe=True)
+    assert res.rows == 2
+    again = lookback_load(later, meter, arch, 24 * MICROS_PER_HOUR, stamp(3), identity=cols, null_safe=True)
+    assert again.rows == 0
