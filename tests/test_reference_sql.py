@@ -67,6 +67,7 @@ CASES = {
     "credit_spike_days": C.credit_spike_days,
     "query_credit_attribution": C.query_credit_attribution,
     "warehouse_hourly_load": C.warehouse_hourly_load,
+    "warehouse_idle_hours": C.warehouse_idle_hours,
     "top_expensive_queries": P.top_expensive_queries,
     "error_code_summary": P.error_code_summary,
     "spill_heavy_queries": P.spill_heavy_queries,
