@@ -47,6 +47,7 @@ CASES = {
     "archive_retention_coverage": S.archive_retention_coverage,
     "orphan_references": S.orphan_references,
     "session_activity_rollup": S.session_activity_rollup,
+    "session_login_factors": S.session_login_factors,
     "role_membership_as_of": G.role_membership_as_of,
     "current_grants": G.current_grants,
     "privilege_change_log": G.privilege_change_log,
