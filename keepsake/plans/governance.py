@@ -32,6 +32,36 @@ def role_membership_as_of(spark: SparkSession, source_dir: str, as_of: datetime
     return in_force.groupBy("grantee_name", "role").agg(F.max("created_on").alias("granted_since"))
 
 
+OPEN_END = 9_223_372_036_854_775_807
+
+
+def grant_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user and role, the intervals a grant was in force.
+
+    Grant rows ``[created_on, deleted_on)`` (open while not revoked) that
+    overlap or touch are merged; a re-grant after a revocation starts a new
+    interval. The window runs per (user, role) pair, which holds only that
+    pair's few grant rows.
+    """
+    g = read_table(spark, source_dir, "grants_to_users").where(F.col("created_on").isNotNull())
+    g = g.select("grantee_name", "role", "created_on",
+                 F.coalesce(F.unix_micros("deleted_on"), F.lit(OPEN_END)).alias("__end"))
+    w = Window.partitionBy("grantee_name", "role").orderBy("created_on", "__end")
+    prev_end = F.max("__end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(prev_end.isNull() | (F.unix_micros("created_on") > prev_end), 1).otherwise(0)
+    g = g.withColumn("__start", starts).withColumn(
+        "__island", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    merged = g.groupBy("grantee_name", "role", "__island").agg(
+        F.min("created_on").alias("valid_from"), F.max("__end").alias("__to"), F.count(F.lit(1)).alias("grants")
+    )
+    return merged.select(
+        "grantee_name", "role", "valid_from",
+        F.when(F.col("__to") != OPEN_END, F.timestamp_micros("__to")).alias("valid_to"),
+        "grants",
+    )
+
+
 GRANT_IDENTITY = ["privilege", "granted_on", "table_catalog", "table_schema", "name", "grantee_name"]
 
 
@@ -98,7 +128,7 @@ def revocations_missed(source: DataFrame, archive: DataFrame) -> DataFrame:
     """
     keys = ["created_on", "role", "grantee_name", "granted_by"]
     revoked = source.where(F.col("deleted_on").isNotNull())
-    held = archive.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    held = archive.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
         c = revoked[k].eqNullSafe(held[f"__{k}"])

@@ -50,6 +50,7 @@ CASES = {
     "session_login_factors": S.session_login_factors,
     "role_membership_as_of": G.role_membership_as_of,
     "current_grants": G.current_grants,
+    "grant_validity_intervals": G.grant_validity_intervals,
     "privilege_change_log": G.privilege_change_log,
     "privileged_role_activity": G.privileged_role_activity,
     "tag_coverage": G.tag_coverage,
