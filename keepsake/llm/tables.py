@@ -26,30 +26,46 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Store ``df`` in the given order with a gapless number from 0 in ``name``.
+
+    Spark sorts by ranges; only the row count of each range meets in one place.
+    """
+    place = F.monotonically_increasing_id()
+    rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__place", place), "numbered")
+    part, inside = F.shiftright("__place", 33), F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = rows.groupBy(part.alias("__part")).agg(F.count("*").alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select("__part", F.coalesce(before, F.lit(0)).alias("__before"))
+    return rows.join(counts, part == F.col("__part")).select(*df.columns, (inside + F.col("__before")).alias(name))
+
+
+def shuffled(df: DataFrame, *key: Column) -> DataFrame:
+    """Add a pseudo-random order: ``__bucket``, about as many as a bucket has rows, and ``__order`` inside it."""
+    n_buckets = max(1, math.isqrt(df.count()))
+    order = F.xxhash64(*key)
+    return df.withColumns({"__bucket": F.pmod(order, F.lit(n_buckets)), "__order": order})
+
+
 def running_total(
-    df: DataFrame, group: list[str], order: list[Column], amount: Column, name: str, first: list[str] | None = None
+    df: DataFrame, group: list[str], bucket: list[str], order: list[str], amount: Column, name: str
 ) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over the earlier rows of the same group.
-
-    Rows of a group stand in a fixed pseudo-random order given by a hash of
-    ``order`` (after the few-valued columns ``first``, if any). The rows are
-    cut into about as many buckets as a bucket has rows, so neither the
-    running totals inside buckets nor those over buckets gather a large group
-    in one task. NULL is a group of its own. ``df`` is read twice: pass a
-    stored table.
+    """Add ``name``: the sum of ``amount`` over the rows that come earlier in the same group.
+
+    The order is that of ``bucket``, then ``order``. Totals run inside each
+    bucket and then over the buckets, so with buckets of moderate size no
+    large group meets in one task. NULL is a group of its own. ``df`` is read
+    twice: pass a stored table.
     """
-    first = first or []
-    n_buckets = max(1, math.isqrt(df.count()))
-    rows = df.withColumn("__order", F.xxhash64(*order)).withColumn("__bucket", F.pmod("__order", F.lit(n_buckets)))
-    keys = [*group, *first, "__bucket"]
-    inside = Window.partitionBy(*keys).orderBy("__order", *order).rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(*(group or [F.lit(0)])).orderBy(*first, "__bucket")
-    sums = rows.groupBy(*keys).agg(F.sum(amount).alias("__sum"))
+    keys = [*group, *bucket]
+    earlier = (Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*earlier)
+    across = Window.partitionBy(*(group or [F.lit(0)])).orderBy(*bucket).rowsBetween(*earlier)
+    sums = df.groupBy(*keys).agg(F.sum(amount).alias("__sum"))
     sums = sums.select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-        F.coalesce(F.sum("__sum").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.coalesce(F.sum("__sum").over(across), F.lit(0)).alias("__before"),
     )
-    rows = rows.withColumn("__inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    rows = df.withColumn("__inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
     same = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
-    joined = rows.join(sums, same).withColumn(name, F.col("__inside") + F.col("__before"))
-    return joined.select(*df.columns, name)
+    return rows.join(sums, same).select(*df.columns, (F.col("__inside") + F.col("__before")).alias(name))
