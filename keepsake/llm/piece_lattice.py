@@ -33,8 +33,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Segmentations kept per text.
 N_BEST = 4
 #: Remembered words per task, in each of two generations; older ones are searched anew.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+LOWEST = -1e300
 #: Latin, Greek and Cyrillic letters, with combining accents.
 LETTERS = "A-Za-z\u00aa\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0300-\u052f\u1e00-\u1fff"
 
@@ -76,13 +77,13 @@ class PieceLattice:
         return pieces, single, spelled
 
     @cached_property
-    def _matcher(self) -> tuple[Automaton, float]:
-        """Finds all pieces in a text, and the score of a byte piece, which is below every other."""
-        automaton = Automaton()
-        for piece, (i, score) in self.vocabulary[0].items():
+    def _matcher(self) -> tuple[Automaton, frozenset[str], float]:
+        """Finds all pieces in a text; the characters that are pieces; the score of a byte piece, below all others."""
+        automaton, pieces = Automaton(), self.vocabulary[0]
+        for piece, (i, score) in pieces.items():
             automaton.add_word(piece, (len(piece), score, i))
         automaton.make_automaton()
-        return automaton, min(score for _, score in self.vocabulary[0].values()) - 1
+        return automaton, frozenset(p for p in pieces if len(p) == 1), min(score for _, score in pieces.values()) - 1
 
     @cached_property
     def words(self) -> re.Pattern:
@@ -97,38 +98,28 @@ class PieceLattice:
         other = f"[^{LETTERS} {apart}]"
         return re.compile(f" *{other}*[{LETTERS}]+| *{other}+| +" + f"|{apart}+" * bool(apart))
 
-    def _lattice(self, word: str) -> tuple[list[float], list[list[tuple]]]:
-        """The forward pass: every position's best score from the start, and all ways into it.
-
-        A way is the best score by it, where it starts, its own score, and its piece (an id, or bytes to spell).
-        """
-        pieces, (automaton, per_byte) = self.vocabulary[0], self._matcher
+    def _edges(self, word: str) -> list[tuple[int, tuple[int, float, object]]]:
+        """All edges of a stretch of text by where they end: length, score, and id (or bytes to spell)."""
+        automaton, alone, per_byte = self._matcher
         text = word.replace(SPACE, "\0").replace(" ", SPACE)
-        best = [0.0] + [-1e300] * len(word)
-        into: list[list[tuple]] = [[] for _ in best]
-        spelled = [i for i, c in enumerate(text) if c not in pieces]
-        for end, (length, gain, number) in automaton.iter(text):
-            while spelled and spelled[0] <= end:
-                self._spell(word, spelled.pop(0), per_byte, best, into)
-            total = best[end + 1 - length] + gain
-            into[end + 1].append((total, end + 1 - length, gain, number))
-            if total > best[end + 1]:
-                best[end + 1] = total
-        for at in spelled:
-            self._spell(word, at, per_byte, best, into)
-        return best, into
-
-    @staticmethod
-    def _spell(word: str, at: int, per_byte: float, best: list[float], into: list[list[tuple]]) -> None:
-        data = word[at].encode("utf-8", "surrogatepass")
-        gain = per_byte * len(data)
-        into[at + 1].append((best[at] + gain, at, gain, data))
-        best[at + 1] = max(best[at + 1], best[at] + gain)
+        edges = list(automaton.iter(text))
+        if not alone.issuperset(text):
+            for i, c in enumerate(text):
+                if c not in alone:
+                    data = word[i].encode("utf-8", "surrogatepass")
+                    edges.append((i, (1, per_byte * len(data), data)))
+            edges.sort(key=lambda edge: edge[0])
+        return edges
 
     def _ids(self, pieces: list) -> list[int]:
         """Pieces as ids; spelled characters become one id per byte."""
-        single = self.vocabulary[1]
-        return [i for p in pieces for i in ([single[b] for b in p] if isinstance(p, bytes) else (p,))]
+        single, ids = self.vocabulary[1], []
+        for piece in pieces:
+            if type(piece) is int:
+                ids.append(piece)
+            else:
+                ids.extend([single[b] for b in piece])
+        return ids
 
     def search(self, word: str) -> list[tuple[float, list[int]]]:
         """The ``n_best`` segmentations of a stretch of text: scores, best first, and ids.
@@ -138,7 +129,12 @@ class PieceLattice:
         start, is exact: the best state is followed straight to the start, and
         only the ways not taken are queued.
         """
-        best, into = self._lattice(word)
+        best: list[float] = [0.0] + [LOWEST] * len(word)
+        into: list[list[tuple]] = [[] for _ in best]
+        for end, (length, gain, piece) in self._edges(word):
+            total = best[end + 1 - length] + gain
+            into[end + 1].append((total, end + 1 - length, gain, piece))
+            best[end + 1] = max(best[end + 1], total)
         found, queue, entry = [], [(-best[-1], 0, len(word), 0.0, None)], 0
         while queue and len(found) < self.n_best:
             _, _, at, score, behind = heapq.heappop(queue)
@@ -161,19 +157,26 @@ class PieceLattice:
     def _known(self, word: str) -> tuple[float, bytes, float]:
         """Best score, best ids packed as 4-byte numbers, and what the second segmentation loses.
 
-        The loss is the best estimate that the search would queue on its first way back.
+        The loss is the best estimate that ``search`` would queue on its first
+        way back, so the forward pass alone gives it.
         """
         known = self.young.get(word) or self.old.pop(word, None)
         if known is None:
-            best, into = self._lattice(word)
-            at, pieces, loss = len(word), [], float("inf")
+            best = [0.0] + [LOWEST] * len(word)
+            second, back = best[:], best[:]
+            for end, edge in self._edges(word):
+                end += 1
+                total = best[end - edge[0]] + edge[1]
+                if total > best[end]:
+                    second[end], best[end], back[end] = best[end], total, edge
+                elif total > second[end]:
+                    second[end] = total
+            at, pieces, loss = len(word), [], -LOWEST
             while at:
-                ways = into[at]
-                if len(ways) > 1:
-                    ways = sorted(ways, key=lambda way: -way[0])
-                    loss = min(loss, ways[0][0] - ways[1][0])
-                pieces.append(ways[0][3])
-                at = ways[0][1]
+                loss = min(loss, best[at] - second[at])
+                length, _, piece = back[at]
+                pieces.append(piece)
+                at -= length
             known = best[-1], array("i", self._ids(pieces[::-1])).tobytes(), loss
         if len(self.young) >= REMEMBERED:
             self.old, self.young = self.young, {}
@@ -190,23 +193,22 @@ class PieceLattice:
         if not text:
             return np.zeros(0, np.int32), [0.0]
         get, words = self.young.get, self.words.findall(" " + text)
-        known = [get(w) or self._known(w) for w in words]
-        score = float(np.array([k[0] for k in known]).sum())
+        scores, packed, losses = zip(*[get(w) or self._known(w) for w in words])
         # Only the words that are cheapest to change can take part in the next best totals.
-        losses, totals = np.array([k[2] for k in known]), [0.0]
-        cheapest = range(len(words))
-        if len(words) > self.n_best:
-            cheapest = np.argpartition(losses, self.n_best)[: self.n_best]
+        cheapest, totals, others = range(len(words)), [0.0], self.n_best - 1
+        if len(words) > others:
+            cheapest = np.argpartition(np.array(losses), others)[:others]
         for i in cheapest:
             found = self.search(words[i])
             change = [found[0][0] - s for s, _ in found]
             totals = heapq.nsmallest(self.n_best, [t + c for t in totals for c in change])
-        return np.frombuffer(b"".join([k[1] for k in known]), np.int32), [score - t for t in totals]
+        score = sum(scores)
+        return np.frombuffer(b"".join(packed), np.int32), [score - t for t in totals]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids, without the space put before it."""
         spelled = self.vocabulary[2]
-        return b"".join([spelled[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
+        return b"".join(map(spelled.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
 @lru_cache(maxsize=4)
