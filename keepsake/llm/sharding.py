@@ -29,7 +29,7 @@ def _accepted(flows: dict[tuple[int, int], int], load: list[int], capacity: int)
 
 
 def propagate(members: DataFrame, n_shards: int, capacity: int) -> DataFrame:
-    """``node``, ``lot``, ``shard`` for every linked node.
+    """``node``, ``lot``, ``loose``, ``shard`` for every linked node; loose ones have only keys too large for a shard.
 
     ``members`` is a stored table of ``node``, ``key``: nodes with a key in
     common are neighbours. Every round, each key names the shard where most of
@@ -39,7 +39,7 @@ def propagate(members: DataFrame, n_shards: int, capacity: int) -> DataFrame:
     """
     sizes = stored(members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > capacity), "large-keys")
     lot = F.min(F.when(F.col("n").isNull(), F.col("key")).otherwise(F.xxhash64("node", "key"))).alias("lot")
-    nodes = members.join(sizes, "key", "left").groupBy("node").agg(lot)
+    nodes = members.join(sizes, "key", "left").groupBy("node").agg(lot, F.min(F.col("n").isNotNull()).alias("loose"))
     nodes = stored(nodes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(n_shards)).cast("int")), "labels")
     for turn in range(MOST_ROUNDS):
         held = members.join(nodes, "node").groupBy("key", "shard").agg(F.count("*").alias("n"))
@@ -56,7 +56,7 @@ def propagate(members: DataFrame, n_shards: int, capacity: int) -> DataFrame:
         share = F.array(*map(F.lit, _accepted(flows, load, capacity)))
         draw = F.pmod(F.xxhash64(F.lit(turn), "lot"), F.lit(1 << 20)) / float(1 << 20)
         moved = F.when(draw < F.get(share, F.col("pull")), F.col("pull")).otherwise(F.col("shard"))
-        nodes = stored(wanted.select("node", "lot", moved.alias("shard")), "labels")
+        nodes = stored(wanted.select("node", "lot", "loose", moved.alias("shard")), "labels")
     return nodes
 
 
@@ -79,11 +79,12 @@ def balanced_shards(rows: DataFrame, n_shards: int) -> DataFrame:
     placed = placed.select(
         "node",
         F.coalesce("shard", free).alias("shard"),
-        F.col("lot").isNull().alias("free"),
+        F.when(F.col("lot").isNull(), 2).otherwise(F.col("loose").cast("int")).alias("free"),
         F.pmod(F.xxhash64("lot"), F.lit(pieces)).alias("lots"),
         F.pmod(F.xxhash64("node"), F.lit(pieces)).alias("piece"),
     )
-    # Shards keep their first rows up to their quota; free rows stand last and leave first.
+    # Shards keep their first rows up to their quota. Rows without a link stand last and leave first, then
+    # those whose links must be cut anyway.
     bucket = ["free", "lots", "piece"]
     placed = running_total(stored(placed, "placed"), ["shard"], bucket, ["node"], F.lit(1), "slot")
     placed = stored(placed, "ranked")
