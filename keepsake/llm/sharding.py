@@ -48,12 +48,16 @@ def propagate(members: DataFrame, n_shards: int, capacity: int) -> DataFrame:
         votes = members.join(pulls, "key").groupBy("node", "pull").agg(F.count("*").alias("votes"))
         wanted = votes.groupBy("node").agg(F.max_by("pull", F.struct("votes", -F.col("pull"))).alias("pull"))
         wanted = stored(nodes.join(wanted, "node"), "wanted")
-        counts = wanted.groupBy("shard", "pull").agg(F.count("*").alias("n")).collect()
-        load = [sum(r.n for r in counts if r["shard"] == j) for j in range(n_shards)]
-        flows = {(r["shard"], r["pull"]): r.n for r in counts if r["shard"] != r["pull"]}
-        if not flows:
+        counts = wanted.groupBy("shard", "pull", "loose").agg(F.count("*").alias("n")).collect()
+        if all(r["shard"] == r["pull"] for r in counts):
             break
-        share = F.array(*map(F.lit, _accepted(flows, load, capacity)))
+        # Loose nodes give way: they count for their own quotas only.
+        shares = []
+        for loose in (False, True):
+            load = [sum(r.n for r in counts if r["shard"] == j and (loose or not r.loose)) for j in range(n_shards)]
+            flows = {(r["shard"], r["pull"]): r.n for r in counts if r["shard"] != r["pull"] and r.loose == loose}
+            shares.append(F.array(*map(F.lit, _accepted(flows, load, capacity))))
+        share = F.when(F.col("loose"), shares[1]).otherwise(shares[0])
         draw = F.pmod(F.xxhash64(F.lit(turn), "lot"), F.lit(1 << 20)) / float(1 << 20)
         moved = F.when(draw < F.get(share, F.col("pull")), F.col("pull")).otherwise(F.col("shard"))
         nodes = stored(wanted.select("node", "lot", "loose", moved.alias("shard")), "labels")
