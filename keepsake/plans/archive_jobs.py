@@ -115,11 +115,18 @@ def marks_of(df: DataFrame | None, table_name: str, columns: list[str]) -> DataF
 
 def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Marks of the staging archives' cursor and stamp columns."""
-    login = read_table(spark, source_dir, "stg_login_history")
-    tags = read_table(spark, source_dir, "stg_tag_references")
-    return marks_of(login, "stg_login_history", ["event_timestamp", "archived_at"]).unionByName(
-        marks_of(tags, "stg_tag_references", ["archived_at", "object_deleted"])
-    )
+    found = [
+        marks_of(
+            read_table(spark, source_dir, table) if path_exists(spark, f"{source_dir}/{table}.parquet") else None,
+            table,
+            columns,
+        )
+        for table, columns in (
+            ("stg_login_history", ["event_timestamp", "archived_at"]),
+            ("stg_tag_references", ["archived_at", "object_deleted"]),
+        )
+    ]
+    return found[0].unionByName(found[1])
 
 
 def login_cursor_delta(spark: SparkSession, source_dir: str) -> DataFrame:

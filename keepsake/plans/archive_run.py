@@ -8,6 +8,7 @@ themselves (``observe``), not from re-reading the tables.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from keepsake.sources.archive import ASCENDING_TAG, BATCH_PREFIX, Archive
 from keepsake.sources.storage import glob_dir_names
 from keepsake.sources.feeds import FEEDS, Feed
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = StructType(
     [
         StructField("feed", StringType()),
@@ -36,38 +39,45 @@ def run_archive(
     run_ts: int | None = None,
     feeds: list[Feed] | None = None,
     parallelism: int = 4,
+    layers: tuple[str, ...] = ("staging", "mart"),
 ) -> DataFrame:
     """Stage then promote the chosen feeds; one report row per feed and layer.
 
     ``sources`` maps feed names to their source snapshots. Every staging batch
     of this run carries the same stamp. ``rows_appended`` is NULL for a layer
-    that failed or was skipped because its staging step failed.
+    that failed or was skipped because its staging step failed; the log says
+    why. ``layers`` chooses what runs: ``("mart",)`` promotes what earlier runs
+    staged. A run that died may be repeated with its stamp: feeds staged under
+    it count as done, with 0 rows, and are promoted.
     """
     feeds = feeds or list(FEEDS.values())
     run_ts = now_stamp() if run_ts is None else run_ts
 
     def stage(feed: Feed):
         try:
+            if any(batch.stamp == run_ts for batch in archive.batches(feed.staging_table)):
+                return feed.name, 0
             return feed.name, load(sources[feed.name], feed, archive, run_ts).rows
-        except Exception as exc:  # reported per feed; its mart is not promoted
-            return feed.name, exc
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        staged = dict(pool.map(stage, feeds))
+        except Exception:
+            log.exception("staging %s failed; it is not promoted", feed.name)
+            return feed.name, None
 
     def publish(feed: Feed):
-        if isinstance(staged[feed.name], Exception):
+        if "staging" in layers and staged[feed.name] is None:
+            return feed.name, None
+        try:
+            return feed.name, promote_feed(archive, feed).rows
+        except Exception:
+            log.exception("promoting %s failed", feed.name)
             return feed.name, None
-        return feed.name, promote_feed(archive, feed).rows
 
+    results = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        promoted = dict(pool.map(publish, feeds))
+        staged = dict(pool.map(stage, feeds)) if "staging" in layers else {}
+        results["staging"] = staged
+        results["mart"] = dict(pool.map(publish, feeds)) if "mart" in layers else {}
 
-    rows = []
-    for feed in feeds:
-        s = staged[feed.name]
-        rows.append((feed.name, "staging", None if isinstance(s, Exception) else int(s)))
-        rows.append((feed.name, "mart", promoted[feed.name]))
+    rows = [(feed.name, layer, results[layer][feed.name]) for feed in feeds for layer in ("staging", "mart") if layer in layers]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

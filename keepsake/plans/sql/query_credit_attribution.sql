@@ -1,6 +1,6 @@
 -- compute credits per warehouse-hour split by busy-interval overlap, per user and UTC day
 WITH h AS (
-  SELECT warehouse_id, epoch_us(start_time) AS h0, coalesce(epoch_us(end_time), epoch_us(start_time) + 3600000000) AS h1,
+  SELECT warehouse_id, epoch_us(start_time) AS h0, epoch_us(start_time) + 3600000000 AS h1,
          credits_used_compute AS credits
   FROM warehouse_metering_history WHERE warehouse_id IS NOT NULL AND start_time IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY warehouse_id, start_time ORDER BY credits_used_compute DESC NULLS LAST,

@@ -97,7 +97,7 @@ class Archive:
     # ---- reading -------------------------------------------------------
 
     def batches(self, table: str) -> list[Batch]:
-        """Committed batches of ``table``, oldest first (one per stamp)."""
+        """Committed batches of ``table``, oldest first."""
         with self._lock:
             cached = self._listing.get(table)
         if cached is not None:
@@ -109,16 +109,11 @@ class Archive:
 
     def _list(self, table: str) -> list[Batch]:
         names = glob_parent_names(self.spark, f"{self.path(table)}/{BATCH_PREFIX}*/_SUCCESS")
-        by_stamp: dict[int, Batch] = {}
+        found = []
         for name in names:
             parts = name[len(BATCH_PREFIX) :].split("-")
-            stamp = int(parts[0])
-            # Stamps strictly increase per table, so two committed attempts of
-            # one stamp cannot both be current; the first one wins.
-            by_stamp.setdefault(
-                stamp, Batch(stamp, f"{self.path(table)}/{name}", ascending=parts[-1] == ASCENDING_TAG)
-            )
-        return [by_stamp[s] for s in sorted(by_stamp)]
+            found.append(Batch(int(parts[0]), f"{self.path(table)}/{name}", ascending=parts[-1] == ASCENDING_TAG))
+        return sorted(found, key=lambda batch: (batch.stamp, batch.path))
 
     def tables(self) -> list[str]:
         """Names of the tables under the root that have at least one committed batch."""
@@ -235,7 +230,8 @@ class Archive:
 
         Widens the stored schema first (new columns are NULL in old rows,
         dropped ones NULL in new rows; a type change is an error). With
-        ``check_stamp`` the stamp must be later than every stored batch.
+        ``check_stamp`` the stamp must be later than every stored batch;
+        without it, batches of one stamp are all kept and read.
         ``ascending`` tags a batch whose cursor values all lie above every
         stored one, which lets later marks read only the newest batches.
         ``rebalance`` lets adaptive execution size the output files, so a small

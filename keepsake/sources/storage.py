@@ -28,14 +28,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for durable intermediate data.
 
-    Reads ``spark.checkpoint.dir`` from the session; only when it is unset
-    (a bare local session) a fresh local temporary folder is used.
+    Reads ``spark.checkpoint.dir`` from the session. Only a local session may
+    leave it unset and gets a temporary folder; on a cluster that is an error,
+    since each executor would write to a disk of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc_dir = spark.sparkContext.getCheckpointDir()
         root = sc_dir
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="keepsake-")
