@@ -55,3 +55,20 @@ def test_archive_null_report_covers_staging_rules_and_mart_stamps(spark, workdir
         ("events_archive", "archived_at"): (0, True),
     }
     assert arch.read("stg_events").count() == 3
+
+
+def test_a_run_can_be_repeated_and_limited_to_a_layer(spark, workdir):
+    arch = Archive(spark, workdir)
+    sources = {"events": spark.createDataFrame([("a", at(1))], "id string, ts timestamp")}
+    run = lambda **options: [tuple(r) for r in run_archive(spark, arch, sources, to_micros(at(5)), [EVENTS], **options).collect()]
+    assert run(layers=("staging",)) == [("events", "staging", 1)]
+    assert run() == [("events", "staging", 0), ("events", "mart", 1)]
+    assert run(layers=("mart",)) == [("events", "mart", 0)]
+
+
+def test_batches_of_one_stamp_are_all_read(spark, workdir):
+    arch = Archive(spark, workdir)
+    rows = spark.createDataFrame([("a", at(1))], "id string, archived_at timestamp")
+    arch.append("t", rows, 5)
+    arch.append("t", rows, 5, check_stamp=False)
+    assert arch.read("t").count() == 2
