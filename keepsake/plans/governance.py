@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepsake.functions.objects import OBJECT_LIST_COLUMNS, explode_columns, explode_objects
+from keepsake.functions.objects import OBJECT_LIST_COLUMNS, explode_columns, explode_objects, object_ids
 from keepsake.functions.timecols import to_micros, ts_lit, utc, utc_date
 from keepsake.operators.incremental import latest, unseen
 from keepsake.sources.scan import read_table
@@ -275,13 +275,9 @@ def unused_objects(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("object_id")
         .agg(F.min("object_name").alias("object_name"))
     )
-    acc = read_table(spark, source_dir, "access_history")
-    used = None
-    for c in OBJECT_LIST_COLUMNS:
-        part = explode_objects(acc, c, []).select("object_id")
-        used = part if used is None else used.unionByName(part)
-    used = used.where(F.col("object_id").isNotNull()).distinct()
-    return unseen(known, used, ["object_id"], null_safe=False)
+    lists = F.concat(*[object_ids(c) for c in OBJECT_LIST_COLUMNS])
+    used = read_table(spark, source_dir, "access_history").select(F.explode(lists).alias("object_id"))
+    return unseen(known, used.where(F.col("object_id").isNotNull()), ["object_id"], null_safe=False)
 
 
 def heavy_hitter_objects(spark: SparkSession, source_dir: str, k: int = 50) -> DataFrame:

@@ -1,12 +1,12 @@
 """Object lineage from dependency edges: transitive closure and impact.
 
-The closure is computed by semi-naive iteration: each round joins only the
-pairs discovered in the previous round with the edge list, so work per round
-is proportional to the new frontier, not to the whole closure. Pairs already
-known are removed with an anti join, which also makes cycles terminate.
-Each round's new pairs are checkpointed once to the shared checkpoint folder,
-cutting the lineage of the iterative plan; the closure is the union of the
-rounds and is never rewritten.
+The closure is computed by path doubling: once all pairs up to a distance are
+known, those exactly that far apart are joined with all of them, which gives
+every pair up to twice the distance. The number of rounds thus grows with the
+logarithm of the longest path. Pairs already known are removed with an anti
+join, which also makes cycles terminate. Each round's new pairs are
+checkpointed once to the shared checkpoint folder, cutting the lineage of the
+iterative plan; the closure is the union of the rounds and is never rewritten.
 """
 
 from __future__ import annotations
@@ -33,39 +33,27 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
-def closure(spark: SparkSession, e: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def closure(spark: SparkSession, e: DataFrame) -> DataFrame:
     """All (object_id, ancestor_id, depth) reachable by one or more edges.
 
-    ``depth`` is the fewest edges on a path: a pair is first found in the
-    round equal to its shortest distance and never revisited. Iterates until
-    no new pair appears (at most the longest shortest path).
+    ``depth`` is the fewest edges on a path. A shortest path longer than
+    ``reach`` passes an object exactly ``reach`` edges from its start, and
+    both of its parts are shortest paths, so the least sum found is exact.
     """
     _ensure_checkpoint_dir(spark)
-    e = e.checkpoint()
-    parts = [e.withColumn("depth", F.lit(1)).checkpoint()]
-    depth = 1
-    while max_rounds is None or depth < max_rounds:
-        depth += 1
-        known = _union(parts).select("object_id", "ancestor_id")
-        step = (
-            parts[-1].select("object_id", F.col("ancestor_id").alias("__mid"))
-            .join(e.select(F.col("object_id").alias("__mid"), F.col("ancestor_id")), "__mid")
-            .select("object_id", "ancestor_id")
-            .distinct()
+    known = e.withColumn("depth", F.lit(1)).checkpoint()
+    reach = 1
+    while True:
+        far = known.where(F.col("depth") == reach).select("object_id", F.col("ancestor_id").alias("__mid"))
+        onward = known.select(F.col("object_id").alias("__mid"), "ancestor_id", "depth")
+        step = far.join(onward, "__mid").groupBy("object_id", "ancestor_id").agg(
+            (F.min("depth") + F.lit(reach)).alias("depth")
         )
-        fresh = step.join(known, ["object_id", "ancestor_id"], "left_anti").withColumn("depth", F.lit(depth))
-        fresh = fresh.checkpoint()
+        fresh = step.join(known.select("object_id", "ancestor_id"), ["object_id", "ancestor_id"], "left_anti").checkpoint()
         if fresh.isEmpty():
-            break
-        parts.append(fresh)
-    return _union(parts)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            return known
+        known = known.unionByName(fresh)
+        reach *= 2
 
 
 def dependency_closure(spark: SparkSession, source_dir: str) -> DataFrame:

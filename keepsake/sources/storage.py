@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -51,6 +51,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/keepsake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for results that are used several times."""
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def glob_parent_names(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the parent directories of the files matching a glob pattern.
 

@@ -56,17 +56,19 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 
 def failed_login_alerts(rows: DataFrame, min_failures: int) -> DataFrame:
-    """Users with at least ``min_failures`` failures in a 15-minute window."""
+    """Users with at least ``min_failures`` failures in a 15-minute window.
+
+    Failures are counted per address first, so the state holds one small row
+    for each address instead of a user's growing list of them.
+    """
+    per_address = rows.groupBy(F.window("event_timestamp", "15 minutes"), "user_name", "client_ip").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return (
-        rows.groupBy(F.window("event_timestamp", "15 minutes").alias("w"), "user_name")
-        .agg(F.count(F.lit(1)).alias("failures"), F.collect_set("client_ip").alias("__ips"))
+        per_address.groupBy(F.window("window", "15 minutes").alias("w"), "user_name")
+        .agg(F.sum("n").alias("failures"), F.count("client_ip").alias("addresses"))
         .where(F.col("failures") >= min_failures)
-        .select(
-            "user_name",
-            F.col("w.start").alias("window_start"),
-            "failures",
-            F.size("__ips").cast("bigint").alias("addresses"),
-        )
+        .select("user_name", F.col("w.start").alias("window_start"), "failures", "addresses")
     )
 
 

@@ -92,3 +92,10 @@ def test_empty_batches_count_zero_and_timestamps_are_micros(spark, workdir):
     part = glob.glob(f"{arch.batches('t')[0].path}/*.parquet")[0]
     ts_type = pq.read_schema(part).field("ts").type
     assert str(ts_type).startswith("timestamp[us")
+
+
+def test_closure_of_a_long_chain_keeps_exact_depths(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(0, 5)], "object_id bigint, ancestor_id bigint")
+    got = {(r.object_id, r.ancestor_id): r.depth for r in L.closure(spark, chain).collect()}
+    assert len(got) == 40 * 41 // 2
+    assert got[(0, 40)] == 36 and got[(1, 40)] == 39 and got[(0, 4)] == 4
