@@ -1,10 +1,10 @@
-"""Reading source feeds and tables by name from a folder of Parquet files."""
+"""Reading source feeds and tables by name, from a folder of Parquet files or a catalog schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepsake.sources.feeds import Feed
+from keepsake.sources.feeds import FEEDS, Feed
 
 
 class MissingColumnsError(ValueError):
@@ -16,6 +16,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def catalog_sources(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
+    """Every feed's source, read from the table or view of its name in a catalog schema, whatever the name's case."""
+    present = {t.name.lower(): t.name for t in spark.catalog.listTables(schema)}
+    missing = [name for name in FEEDS if name not in present]
+    if missing:
+        raise ValueError(f"schema {schema} lacks the sources {', '.join(missing)}")
+    return {name: spark.table(f"{schema}.`{present[name]}`") for name in FEEDS}
+
+
 def project(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
     """Keep the declared columns in order, ignore the rest, fail on missing ones.
 

@@ -13,6 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from keepsake.plans import access_review as R
 from keepsake.plans import archive_jobs as A
 from keepsake.plans import cost as C
 from keepsake.plans import governance as G
@@ -61,6 +62,10 @@ CASES = {
     "sensitive_column_access": G.sensitive_column_access,
     "unused_objects": G.unused_objects,
     "heavy_hitter_objects": G.heavy_hitter_objects,
+    "access_without_grant": R.access_without_grant,
+    "object_access_origins": R.object_access_origins,
+    "object_data_flows": R.object_data_flows,
+    "role_access_review": R.role_access_review,
     "dependency_closure": L.dependency_closure,
     "downstream_impact": L.downstream_impact,
     "dangling_dependencies": L.dangling_dependencies,
