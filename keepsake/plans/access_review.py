@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keepsake.functions.objects import explode_objects, object_ids
 from keepsake.plans.governance import current_grants
 from keepsake.sources.scan import read_table
+from keepsake.sources.storage import stored
 
 
 def _statements(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
@@ -127,3 +128,41 @@ def role_access_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return matched.select(
         "role_name", *target, "privileges", F.coalesce("statements", F.lit(0)).cast("bigint").alias("statements"), "last_used"
     )
+
+
+def sensitive_data_spread(spark: SparkSession, source_dir: str, tag_name: str = "PII") -> DataFrame:
+    """Untagged objects that received data of tagged ones, directly or through others, and when first.
+
+    A statement passes data on if it reads an object that is tagged or
+    received such data strictly before it. Each round follows only the
+    objects whose time of receipt was found or moved earlier in the last one,
+    and ends when there are none; its results are written to the shared
+    folder, which keeps the plan short.
+    """
+    tagged = read_table(spark, source_dir, "tag_references").where(
+        (F.col("tag_name") == tag_name) & F.col("object_deleted").isNull() & F.col("object_id").isNotNull()
+    ).select("object_id").distinct()
+    access = read_table(spark, source_dir, "access_history")
+    flows = access.select(
+        F.unix_micros("query_start_time").alias("moved_at"),
+        F.array_distinct(object_ids("objects_modified")).alias("targets"),
+        F.explode(F.array_distinct(object_ids("base_objects_accessed"))).alias("source_id"),
+    ).select("moved_at", "source_id", F.explode("targets").alias("target_id"))
+    flows = flows.where(F.col("moved_at").isNotNull() & (F.col("source_id") != F.col("target_id"))).distinct()
+    flows = stored(spark, flows.join(tagged, F.col("target_id") == F.col("object_id"), "left_anti"), "data-flows")
+
+    # Tagged objects hold their data from the start, before any statement.
+    changed = tagged.withColumn("since", F.lit(-(2**63)))
+    held = stored(spark, changed.where(F.lit(False)), "data-held")
+    while True:
+        reached = flows.join(changed, (F.col("source_id") == F.col("object_id")) & (F.col("moved_at") > F.col("since")))
+        reached = reached.groupBy(F.col("target_id").alias("object_id")).agg(F.min("moved_at").alias("found"))
+        earlier = reached.join(held, "object_id", "left").where(F.col("since").isNull() | (F.col("found") < F.col("since")))
+        changed = stored(spark, earlier.select("object_id", F.col("found").alias("since")), "data-reached")
+        if changed.isEmpty():
+            break
+        held = stored(spark, held.union(changed).groupBy("object_id").agg(F.min("since").alias("since")), "data-held")
+    names = explode_objects(access, "objects_modified", []).groupBy("object_id").agg(F.min("object_name").alias("object_name"))
+    return held.join(names, "object_id", "left").select(
+        "object_id", "object_name", F.timestamp_micros("since").alias("received_at")
+    )

@@ -28,10 +28,16 @@ REPORT_SCHEMA = StructType(
         StructField("feed", StringType()),
         StructField("layer", StringType()),
         StructField("rows_appended", LongType()),
+        StructField("reason", StringType()),
     ]
 )
 
 
+def reason_of(error: Exception) -> str:
+    """An error's type and the first line of its message."""
+    return f"{type(error).__name__}: {error}".splitlines()[0]
+
+
 def run_archive(
     spark: SparkSession,
     archive: Archive,
@@ -45,8 +51,8 @@ def run_archive(
 
     ``sources`` maps feed names to their source snapshots. Every staging batch
     of this run carries the same stamp. ``rows_appended`` is NULL for a layer
-    that failed or was skipped because its staging step failed; the log says
-    why. ``layers`` chooses what runs: ``("mart",)`` promotes what earlier runs
+    that failed or was skipped because its staging step failed; ``reason`` says
+    why, and the log has the details. ``layers`` chooses what runs: ``("mart",)`` promotes what earlier runs
     staged. A run that died may be repeated with its stamp: feeds staged under
     it count as done, with 0 rows, and are promoted.
     """
@@ -56,20 +62,20 @@ def run_archive(
     def stage(feed: Feed):
         try:
             if any(batch.stamp == run_ts for batch in archive.batches(feed.staging_table)):
-                return feed.name, 0
-            return feed.name, load(sources[feed.name], feed, archive, run_ts).rows
-        except Exception:
+                return feed.name, (0, None)
+            return feed.name, (load(sources[feed.name], feed, archive, run_ts).rows, None)
+        except Exception as error:
             log.exception("staging %s failed; it is not promoted", feed.name)
-            return feed.name, None
+            return feed.name, (None, reason_of(error))
 
     def publish(feed: Feed):
-        if "staging" in layers and staged[feed.name] is None:
-            return feed.name, None
+        if "staging" in layers and staged[feed.name][0] is None:
+            return feed.name, (None, "not promoted, since staging failed")
         try:
-            return feed.name, promote_feed(archive, feed).rows
-        except Exception:
+            return feed.name, (promote_feed(archive, feed).rows, None)
+        except Exception as error:
             log.exception("promoting %s failed", feed.name)
-            return feed.name, None
+            return feed.name, (None, reason_of(error))
 
     results = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -77,7 +83,7 @@ def run_archive(
         results["staging"] = staged
         results["mart"] = dict(pool.map(publish, feeds)) if "mart" in layers else {}
 
-    rows = [(feed.name, layer, results[layer][feed.name]) for feed in feeds for layer in ("staging", "mart") if layer in layers]
+    rows = [(feed.name, layer, *results[layer][feed.name]) for feed in feeds for layer in ("staging", "mart") if layer in layers]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

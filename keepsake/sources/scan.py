@@ -16,13 +16,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def catalog_sources(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
-    """Every feed's source, read from the table or view of its name in a catalog schema, whatever the name's case."""
+def catalog_sources(spark: SparkSession, schema: str, feeds: list[str] | None = None) -> dict[str, DataFrame]:
+    """The feeds' sources (default: all), read from the tables or views of their names in a catalog schema.
+
+    The case of the names does not matter.
+    """
+    feeds = feeds or list(FEEDS)
     present = {t.name.lower(): t.name for t in spark.catalog.listTables(schema)}
-    missing = [name for name in FEEDS if name not in present]
+    missing = [name for name in feeds if name not in present]
     if missing:
         raise ValueError(f"schema {schema} lacks the sources {', '.join(missing)}")
-    return {name: spark.table(f"{schema}.`{present[name]}`") for name in FEEDS}
+    return {name: spark.table(f"{schema}.`{present[name]}`") for name in feeds}
 
 
 def project(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:

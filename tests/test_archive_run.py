@@ -33,6 +33,8 @@ def test_run_stages_promotes_and_skips_a_failed_feed(spark, workdir):
         ("broken", "staging"): None, ("broken", "mart"): None,
     }
     assert not arch.exists("broken_archive")
+    reasons = {r.layer: r.reason for r in run_archive(spark, arch, sources, to_micros(at(5)), [BROKEN]).collect()}
+    assert "missing_column" in reasons["staging"] and "staging failed" in reasons["mart"]
     sources["events"] = spark.createDataFrame([("a", at(1)), ("c", at(3))], "id string, ts timestamp")
     second = {(r.feed, r.layer): r.rows_appended for r in run_archive(spark, arch, sources, to_micros(at(6)), feeds[:2]).collect()}
     assert second == {("events", "staging"): 1, ("events", "mart"): 1, ("tags", "staging"): 0, ("tags", "mart"): 0}
@@ -60,7 +62,7 @@ def test_archive_null_report_covers_staging_rules_and_mart_stamps(spark, workdir
 def test_a_run_can_be_repeated_and_limited_to_a_layer(spark, workdir):
     arch = Archive(spark, workdir)
     sources = {"events": spark.createDataFrame([("a", at(1))], "id string, ts timestamp")}
-    run = lambda **options: [tuple(r) for r in run_archive(spark, arch, sources, to_micros(at(5)), [EVENTS], **options).collect()]
+    run = lambda **options: [tuple(r)[:3] for r in run_archive(spark, arch, sources, to_micros(at(5)), [EVENTS], **options).collect()]
     assert run(layers=("staging",)) == [("events", "staging", 1)]
     assert run() == [("events", "staging", 0), ("events", "mart", 1)]
     assert run(layers=("mart",)) == [("events", "mart", 0)]
