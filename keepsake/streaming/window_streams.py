@@ -10,12 +10,15 @@ lateness bound.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keepsake.functions.timecols import MICROS_PER_HOUR, ts_lit
+from keepsake.functions.timecols import MICROS_PER_HOUR, to_micros, ts_lit
 from keepsake.sources.feeds import LOGIN_HISTORY, QUERY_HISTORY
+from keepsake.sources.storage import path_exists
 from keepsake.streaming.archive_stream import feed_schema
 
 
@@ -34,17 +37,20 @@ def _run(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     return q
 
 
-def _watermark_micros(q: StreamingQuery) -> int | None:
-    """The last watermark the finished stream reported, in epoch micros."""
-    for p in reversed(q.recentProgress or []):
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            from datetime import datetime
-
-            from keepsake.functions.timecols import to_micros
+def _watermark_micros(spark: SparkSession, q: StreamingQuery, checkpoint: str) -> int | None:
+    """The last watermark any run of the stream reported, in epoch micros.
 
-            return to_micros(datetime.fromisoformat(wm.replace("Z", "+00:00")))
-    return None
+    It is kept beside the checkpoint, since a restart that finds no new files
+    reports none.
+    """
+    path = f"{checkpoint.rstrip('/')}/last_watermark"
+    reported = [(p.get("eventTime") or {}).get("watermark") for p in q.recentProgress or []]
+    found = [(to_micros(datetime.fromisoformat(w.replace("Z", "+00:00"))),) for w in reported if w]
+    if found:
+        spark.createDataFrame([max(found)], "watermark bigint").coalesce(1).write.mode("append").json(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.schema("watermark bigint").json(path).agg(F.max("watermark")).first()[0]
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -114,7 +120,7 @@ def hourly_query_counts_stream(
     q = _run(agg, sink, checkpoint)
     batch = spark.read.schema(feed_schema(QUERY_HISTORY)).parquet(source_path).where(F.col("start_time").isNotNull())
     return flush_open_windows(
-        spark, spark.read.parquet(sink), batch, "start_time", MICROS_PER_HOUR, _watermark_micros(q),
+        spark, spark.read.parquet(sink), batch, "start_time", MICROS_PER_HOUR, _watermark_micros(spark, q, checkpoint),
         hourly_counts, ["window_start", "warehouse_name"],
     )
 
@@ -138,6 +144,6 @@ def failed_login_alert_stream(
     batch = failures(spark.read.schema(feed_schema(LOGIN_HISTORY)).parquet(source_path))
     batch = batch.dropDuplicates(["event_id"])
     return flush_open_windows(
-        spark, spark.read.parquet(sink), batch, "event_timestamp", 15 * 60 * 1_000_000, _watermark_micros(q),
+        spark, spark.read.parquet(sink), batch, "event_timestamp", 15 * 60 * 1_000_000, _watermark_micros(spark, q, checkpoint),
         lambda df: failed_login_alerts(df, min_failures), ["user_name", "window_start"],
     )
