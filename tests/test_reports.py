@@ -171,3 +171,14 @@ def test_exact_percentiles_match_numpy_on_a_hot_group(spark):
         assert n == len(vals)
         assert p50 == pytest.approx(float(np.quantile(vals, 0.5)))
         assert p95 == pytest.approx(float(np.quantile(vals, 0.95)))
+
+
+def test_marks_of_a_missing_table_are_null(spark, workdir):
+    from keepsake.plans.archive_jobs import high_water_marks
+
+    write_table(spark, workdir, "stg_login_history", feed_schema(LOGIN_HISTORY).add("archived_at", "timestamp"),
+                [{"event_id": 1, "event_timestamp": T0, "archived_at": None}])
+    got = {(r.table_name, r.cursor_column): (r.mark, r.table_exists) for r in high_water_marks(spark, workdir).collect()}
+    assert got[("stg_login_history", "event_timestamp")][0] is not None
+    assert got[("stg_login_history", "archived_at")][0].year == 1900
+    assert [v for (table, _), v in got.items() if table == "stg_tag_references"] == [(None, False)] * 2
