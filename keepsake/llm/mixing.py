@@ -83,13 +83,14 @@ def schedule(sources: DataFrame) -> DataFrame:
 
 
 def mix(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The mix and its sources, for a stored table ``row`` (unique), ``source``, ``size``.
+    """The mix and its sources, for a stored table ``row`` (unique), ``key``, ``source``, ``size``.
 
+    Documents are shuffled by ``key``; rows with equal keys stand together, by ``row``.
     The mix has a row per stretch of a document in a slot: ``slot``, ``row``,
     ``size``, ``pass`` (0 for a document's first use), ``first_word``, ``n_words``.
     """
     sources = stored(source_targets(rows).withColumn("quota", F.round("target").cast("long")), "targets")
-    order = shuffled(rows.where("size > 0"), F.col("row"))
+    order = shuffled(rows.where("size > 0"), F.col("key"))
     streams = running_total(order, ["source"], ["__bucket"], ["__order", "row"], F.col("size"), "start")
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
     uses = streams.alias("s").join(sources.alias("t"), same).select(
@@ -118,7 +119,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     slim = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     # Rows are told apart by what they hold and only then by their place, so that reruns agree.
     rows = stored(numbered(slim, "row", F.col("doc_id"), F.col("source"), F.col("size")), "sizes")
-    mixed, sources = mix(rows)
+    mixed, sources = mix(rows.withColumn("key", F.col("row")))
     taken = mixed.groupBy("row").agg(F.sum("n_words").alias("taken"))
     own = rows.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
     return own.join(taken, "row", "left").select(
@@ -131,13 +132,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A document is repeated, once or left out as its source's target asks. Uses
     of which the mix takes less than half, at most one per source, fall away.
+    The same documents give the same mix, however they are spread over files.
     """
-    every = docs.withColumns({"__row": F.monotonically_increasing_id(), "__size": word_count(F.col("text"))})
-    every = stored(every, "documents")
-    mixed, _ = mix(every.select(F.col("__row").alias("row"), "source", F.col("__size").alias("size")))
+    key = F.xxhash64("doc_id", "source", "text")
+    every = {"__row": F.monotonically_increasing_id(), "__key": key, "__size": word_count(F.col("text"))}
+    every = stored(docs.withColumns(every), "documents")
+    mixed, _ = mix(every.select(*[F.col(f"__{c}").alias(c) for c in ("row", "key", "size")], "source"))
     uses = mixed.groupBy("row", "size", "pass").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("__slot"))
     uses = uses.where(F.col("taken") * 2 >= F.col("size")).select(F.col("row").alias("__row"), "__slot")
-    return every.join(uses, "__row").orderBy("__slot", "__row").select(*docs.columns)
+    return every.join(uses, "__row").orderBy("__slot", "__key", "__row").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

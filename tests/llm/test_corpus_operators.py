@@ -97,6 +97,12 @@ def test_mix_meets_its_targets(spark, documents):
     assert kept.columns == documents("x").columns and kept.where("doc_id = 301").count() == 3
 
 
+def test_mix_does_not_depend_on_the_files(documents):
+    docs = documents(*[(i, f"{i} " * (i * 37 % 500), "abc"[i % 3]) for i in range(200)])
+    one, other = (mixing.mixed_documents(d).collect() for d in (docs.coalesce(1), docs.orderBy("text").repartition(5)))
+    assert [r.doc_id for r in one] == [r.doc_id for r in other] and len(one) > 100
+
+
 def test_mix_of_nothing(documents):
     assert mixing.words_taken(documents(None, "")).select("taken").distinct().collect()[0].taken == 0
     assert mixing.words_taken(documents("x").limit(0)).count() == 0
