@@ -27,6 +27,8 @@ POOLED = 0.1
 ROUND = 0.02
 #: Least score of a good document.
 GOOD_SCORE = 0.3
+#: Labelled ids that a filter learns from at most; few enough to send to every executor.
+MOST_EXAMPLES = 20_000
 
 
 def statistics(text: bytes | None) -> list[float]:
@@ -150,9 +152,16 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
-def good_documents(docs: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score as good, by a model fitted on the labelled ``examples``."""
-    known = examples.select("doc_id", "text").join(training_labels(labels), "doc_id")
+def good_documents(
+    docs: DataFrame, examples: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
+) -> DataFrame:
+    """The rows of ``docs`` that score as good, by a model fitted on the labelled ``examples``.
+
+    Of more than ``most_examples`` labelled ids, a random sample of that size
+    is learned from, the same in every run. Every row of ``docs`` is scored.
+    """
+    some = training_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+    known = examples.select("doc_id", "text").join(F.broadcast(some), "doc_id")
     model = fit(known.select("label", text_statistics(F.col("text")).alias("x")))
     score = model.score(text_statistics(F.col("text")))
     return docs.withColumn("__score", score).where(F.col("__score") >= GOOD_SCORE).select(*docs.columns)

@@ -10,7 +10,7 @@ import pytest
 from keepsake.llm.line_cleaning import clean_documents, judge_lines
 from keepsake.llm.main_text import extract, main_text
 from keepsake.llm.piece_lattice import MODEL_FILE, PieceLattice, encode_documents
-from keepsake.llm.quality_model import score_documents
+from keepsake.llm.quality_model import good_documents, score_documents
 
 PROSE = "The river rose again this morning, and nobody in the village was surprised by it."
 MENU = "Home | News | Sport | Weather"
@@ -112,3 +112,7 @@ def test_quality_model_tells_held_out_documents_apart(spark, documents):
     assert len(tested) > 40 and all(r.predicted == r.doc_id % 2 for r in tested)
     none = score_documents(docs, known.limit(0)).select("score").distinct().collect()
     assert [r.score for r in none] == [0.5]
+    for most in (100, 1000):
+        good = good_documents(docs.where("doc_id IS NOT NULL"), docs, known, most)
+        assert good.columns == docs.columns
+        assert {r.doc_id for r in good.collect()} == set(range(1, 400, 2))
