@@ -117,6 +117,8 @@ def words_taken(docs: DataFrame) -> DataFrame:
     repeated rows count one by one. Other columns are ignored.
     """
     slim = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    # Stored first: numbering reads its input twice, and the texts should be read once.
+    slim = stored(slim, "word-counts")
     # Rows are told apart by what they hold and only then by their place, so that reruns agree.
     rows = stored(numbered(slim, "row", F.col("doc_id"), F.col("source"), F.col("size")), "sizes")
     mixed, sources = mix(rows.withColumn("key", F.col("row")))
