@@ -20,9 +20,11 @@ from keepsake.llm.tables import read
 
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea svg math iframe object canvas"
+    "head script style noscript template nav footer aside button select textarea svg math iframe object canvas"
     " audio video dialog menu".split()
 )
+#: Elements of a page's head; anything else ends a head that was left open.
+HEAD_PARTS = frozenset("head title base link meta style script noscript template".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run inside a line of text.
@@ -43,13 +45,16 @@ FURNITURE = re.compile(
     re.I,
 )
 WHOLE = frozenset(["html", "body", "main", "article"])
+ARTICLES = ("article", "main")
+#: A block named like furniture is the text if it holds more than this share of the page's text outside links.
+MOST_TEXT = 0.75
 
 
 class _Node:
-    __slots__ = ("tag", "up", "down", "chars", "tags", "link_chars", "link_tags", "skipped", "density")
+    __slots__ = ("tag", "up", "down", "chars", "tags", "link_chars", "link_tags", "skipped", "doubtful", "density")
 
-    def __init__(self, tag: str, up: _Node | None, skipped: bool):
-        self.tag, self.up, self.skipped = tag, up, skipped
+    def __init__(self, tag: str, up: _Node | None, skipped: bool, doubtful: bool = False):
+        self.tag, self.up, self.skipped, self.doubtful = tag, up, skipped, doubtful
         self.down: list[_Node | str] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density = 1, 0.0
@@ -65,6 +70,8 @@ class _Tree(HTMLParser):
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.now.tag == "head" and tag not in HEAD_PARTS:
+            self._end(("head",))
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.now.down.append(" ")
@@ -81,11 +88,10 @@ class _Tree(HTMLParser):
         self._end(("p",), SCOPES)
         known = dict(attrs) if attrs else {}
         skipped = self.now.skipped or tag in SKIPPED or "hidden" in known or known.get("aria-hidden") == "true"
-        if not skipped and known and tag not in WHOLE:
-            skipped = any(FURNITURE.search(known.get(k) or "") for k in ("class", "id", "role"))
-        if tag == "header" and not skipped:
-            skipped = not self._inside("article")
-        node = _Node(tag, self.now, skipped)
+        doubtful = tag == "form" or tag == "header" and not self._inside("article")
+        if not skipped and not doubtful and known and tag not in WHOLE:
+            doubtful = any(FURNITURE.search(known.get(k) or "") for k in ("class", "id", "role"))
+        node = _Node(tag, self.now, skipped, doubtful)
         self.now.down.append(node)
         self.blocks.append(node)
         self.now = node
@@ -118,6 +124,8 @@ class _Tree(HTMLParser):
             self._end((tag,))
 
     def handle_data(self, data: str) -> None:
+        if self.now.tag == "head" and not data.isspace():
+            self._end(("head",))
         at = self.now
         if not at.skipped:
             at.down.append(data)
@@ -127,6 +135,23 @@ class _Tree(HTMLParser):
                 at.link_chars += n
 
 
+def _skip_furniture(blocks: list[_Node]) -> None:
+    """Skip the doubtful blocks, except those that hold an article element or most of the page's text."""
+    if not any(node.doubtful for node in blocks):
+        return
+    plain, holds = {}, set()
+    for node in reversed(blocks):
+        own = plain[id(node)] = plain.get(id(node), 0) + node.chars - node.link_chars
+        if node.up and not node.skipped:
+            plain[id(node.up)] = plain.get(id(node.up), 0) + own
+            if node.tag in ARTICLES or id(node) in holds:
+                holds.add(id(node.up))
+    most = MOST_TEXT * plain[id(blocks[0])]
+    for node in blocks:
+        if node.up and node.up.skipped or node.doubtful and id(node) not in holds and plain[id(node)] <= most:
+            node.skipped = True
+
+
 def _weigh(blocks: list[_Node]) -> None:
     """Sum counts up the tree, then give every block its density."""
     for node in reversed(blocks):
@@ -175,6 +200,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _skip_furniture(tree.blocks)
     _weigh(tree.blocks)
     sums = [sum(c.density for c in n.down if not isinstance(c, str)) for n in tree.blocks]
     core = tree.blocks[max(range(len(sums)), key=sums.__getitem__)]

@@ -66,6 +66,20 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("start", ["<body>", "<p>", "<div><p>", ""])
+def test_main_text_of_pages_that_leave_the_head_open(start):
+    assert main_text(f"<html><head><meta charset=utf-8><title>T</title>{start}{PROSE}") == PROSE
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "no-sidebar"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_inside_wrappers_named_like_furniture(name, tag):
+    text = f"<{tag}><p>{PROSE}</p><p>{PROSE}</p></{tag}>"
+    page = f"<body><div class='{name}'>{text}<div class=sidebar><p>Most read</p></div></div><footer>Imprint</footer>"
+    assert main_text(page) == f"{PROSE}\n{PROSE}"
+    assert main_text(f"<body><form id=page>{text}</form>") == f"{PROSE}\n{PROSE}"
+
+
 def test_pages_without_html_have_an_empty_text(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", ""), (None, "u", "<p>a b")], "page_id long, url string, html string")
     assert [tuple(r) for r in extract(pages).collect()] == [(1, None, "", 0), (1, "u", "", 0), (None, "u", "a b", 3)]
