@@ -3,7 +3,8 @@
 Every block of a page's tree gets a density: characters per tag, lowered where
 many of them are links. The subtree whose children's densities sum highest is
 the core of the article; the lowest density on its way up to the body is the
-threshold at which neighbouring blocks still belong to it.
+threshold at which neighbouring blocks still belong to it. Where the core lies
+in an article or main element, only text in such elements is considered.
 """
 
 from __future__ import annotations
@@ -46,10 +47,15 @@ FURNITURE = re.compile(
 )
 WHOLE = frozenset(["html", "body", "main", "article"])
 ARTICLES = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: A block named like furniture is the text if it holds more than this share of the page's text outside links.
 MOST_TEXT = 0.75
 
 
+class _Linked(str):
+    """Text inside a link."""
+
+
 class _Node:
     __slots__ = ("tag", "up", "down", "chars", "tags", "link_chars", "link_tags", "skipped", "doubtful", "density")
 
@@ -128,7 +134,7 @@ class _Tree(HTMLParser):
             self._end(("head",))
         at = self.now
         if not at.skipped:
-            at.down.append(data)
+            at.down.append(_Linked(data) if self.links else data)
             n = len(data) - data.count(" ")
             at.chars += n
             if self.links:
@@ -161,15 +167,48 @@ def _weigh(blocks: list[_Node]) -> None:
             up.tags += node.tags
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
-    body = blocks[0]
-    linked = body.link_chars / max(1, body.chars)
+    linked = _linked_share(blocks[0])
     for node in blocks:
         if node.chars and not node.skipped:
-            links = max(1, node.link_chars)
-            plain = max(1, node.chars - node.link_chars)
-            base = log(log(node.chars / plain * links + linked * node.chars + e))
-            adjusted = log(max(1.0, node.chars / links * node.tags / max(1, node.link_tags)))
-            node.density = node.chars / node.tags * adjusted / base
+            node.density = _density(node, linked)
+
+
+def _linked_share(page: _Node) -> float:
+    return page.link_chars / max(1, page.chars)
+
+
+def _density(node: _Node, linked: float) -> float:
+    """Composite text density of a block with text, on a page with the given share of text in links."""
+    links = max(1, node.link_chars)
+    plain = max(1, node.chars - node.link_chars)
+    base = log(log(node.chars / plain * links + linked * node.chars + e))
+    adjusted = log(max(1.0, node.chars / links * node.tags / max(1, node.link_tags)))
+    return node.chars / node.tags * adjusted / base
+
+
+def _parts(node: _Node, linked: float) -> list[_Node]:
+    """The blocks right below a node; text that stands between them forms blocks of its own."""
+    parts: list[_Node] = []
+    bare = None
+    for item in node.down:
+        if not isinstance(item, str):
+            parts.append(item)
+            bare = None
+            continue
+        if bare is None:
+            bare = _Node("", node, node.skipped)
+            parts.append(bare)
+        bare.down.append(item)
+        n = len(item) - item.count(" ")
+        bare.chars += n
+        if isinstance(item, _Linked):
+            bare.link_chars += n
+            bare.link_tags += 1
+            bare.tags += 1
+    for part in parts:
+        if not part.tag and part.chars:
+            part.density = _density(part, linked)
+    return parts
 
 
 def _collect(node: _Node, blocks: list[str]) -> None:
@@ -204,31 +243,45 @@ def main_text(html: str | None) -> str:
     _weigh(tree.blocks)
     sums = [sum(c.density for c in n.down if not isinstance(c, str)) for n in tree.blocks]
     core = tree.blocks[max(range(len(sums)), key=sums.__getitem__)]
-    least, at = core.density, core
-    while at.up:
-        at = at.up
-        least = min(least, at.density)
-    # An element that declares itself the article bounds it better than densities do.
-    whole = core
-    while whole.up and whole.tag not in ("article", "main"):
-        whole = whole.up
-    blocks: list[str] = []
-    if whole.up:
-        _collect(whole, blocks)
-        return "\n".join(blocks)
-    path = set()
-    at = core
+    least, path, at = core.density, set(), core
+    bounded = False
     while at:
         path.add(id(at))
+        least = min(least, at.density)
+        bounded = bounded or at.tag in ARTICLES
         at = at.up
-    todo: list[_Node] = [tree.top]
+    holders = set()
+    if bounded:
+        for node in tree.blocks:
+            if node.tag in ARTICLES and not node.skipped:
+                at = node.up
+                while at and id(at) not in holders:
+                    holders.add(id(at))
+                    at = at.up
+    linked = _linked_share(tree.top)
+    blocks: list[str] = []
+    headings: list[_Node] = []
+    todo = [(tree.top, False, True)]
     while todo:
-        node = todo.pop()
-        if node is core or id(node) not in path:
-            if node is core or node.density >= least:
-                _collect(node, blocks)
-        else:
-            todo.extend(c for c in reversed(node.down) if not isinstance(c, str))
+        node, inside, whole = todo.pop()
+        inside = inside or node.tag in ARTICLES
+        if node.skipped:
+            continue
+        if node is not core and (id(node) in path or bounded and not inside and id(node) in holders):
+            todo.extend((part, inside, True) for part in reversed(_parts(node, linked)))
+        elif bounded and not inside:
+            continue
+        # Short text has a low density even without links; inside an article element it still belongs there.
+        elif node is core or node.density >= least or inside and whole and not node.link_tags:
+            for kept in (*headings, node):
+                _collect(kept, blocks)
+            headings.clear()
+        elif node.tag in HEADINGS:
+            headings.append(node)
+        elif node.link_tags:
+            headings.clear()
+            if node.tag:  # a block of many links may still hold paragraphs
+                todo.extend((part, inside, False) for part in reversed(_parts(node, linked)))
     return "\n".join(blocks)
 
 

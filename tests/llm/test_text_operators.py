@@ -80,6 +80,22 @@ def test_main_text_inside_wrappers_named_like_furniture(name, tag):
     assert main_text(f"<body><form id=page>{text}</form>") == f"{PROSE}\n{PROSE}"
 
 
+def test_main_text_covers_all_parts_of_an_article():
+    one, two = f"<article><h2>One</h2>{f'<p>{PROSE}' * 4}</article>", f"<article><h2>Two</h2>{f'<p>{PROSE}' * 2}</article>"
+    more = "<ul>" + "<li><a href=/>More news</a>" * 9 + "</ul>"
+    want = ["One", *[PROSE] * 4, "Two", *[PROSE] * 2]
+    assert main_text(f"<body><p>Sale!<main><h1>Flood</h1>Day two.{one}{more}{two}</main>").split("\n") == ["Flood", "Day two.", *want]
+    mixed = f"<section>{more * 3}<p>{PROSE}</section>"
+    assert main_text(f"<body><main>{one}{mixed}</main>").split("\n") == ["One", *[PROSE] * 5]
+    assert main_text(f"<body><p>Sale!<div>{one}</div><div>{two}</div>").split("\n") == want
+
+
+def test_main_text_keeps_an_introduction_without_an_element():
+    menu = "<a href=/>Home</a> <a href=/news>News</a> <a href=/cars>Cars</a>"
+    page = f"<body>{menu}<h1>Flood</h1>{PROSE} <i>Read on.</i><div>{f'<p>{PROSE}' * 5}</div><div>{menu}</div>"
+    assert main_text(page).split("\n") == ["Flood", f"{PROSE} Read on.", *[PROSE] * 5]
+
+
 def test_pages_without_html_have_an_empty_text(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", ""), (None, "u", "<p>a b")], "page_id long, url string, html string")
     assert [tuple(r) for r in extract(pages).collect()] == [(1, None, "", 0), (1, "u", "", 0), (None, "u", "a b", 3)]
