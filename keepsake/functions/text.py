@@ -38,8 +38,12 @@ def fingerprint(text: Column | str) -> Column:
     return F.trim(c)
 
 
+def all_words(text: Column | str) -> Column:
+    """Distinct words of a fingerprint."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.array_distinct(F.array_remove(F.split(c, r"[^\p{L}\p{N}_?]+"), ""))
+
+
 def word_tokens(text: Column | str) -> Column:
     """Distinct words of a fingerprint other than SQL keywords, for set similarity."""
-    c = F.col(text) if isinstance(text, str) else text
-    words = F.array_distinct(F.array_remove(F.split(c, r"[^\p{L}\p{N}_?]+"), ""))
-    return F.array_except(words, F.array(*[F.lit(w) for w in SQL_STOP_WORDS]))
+    return F.array_except(all_words(text), F.array(*[F.lit(w) for w in SQL_STOP_WORDS]))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from keepsake.functions.text import fingerprint
+from keepsake.operators.word_sets import similar_sets
 from keepsake.plans import cost as C
 from keepsake.plans import performance as P
 from keepsake.plans import security as S
@@ -67,6 +68,48 @@ def test_near_duplicates_group_reordered_statements(spark, workdir):
     assert fam == sorted([fa, fb])
 
 
+def test_near_duplicates_keep_statements_of_keywords_only(spark, workdir):
+    # made-up statements
+    texts = ["select count(1)", "select count( 2 )", "show tables", "()"]
+    rows = [{"query_id": t, "query_text": t, "start_time": T0} for t in texts]
+    write_table(spark, workdir, "query_history", feed_schema(QUERY_HISTORY), rows)
+    got = {r.fingerprint for r in P.near_duplicate_queries(spark, workdir).collect()}
+    assert got == {"select count(?)", "select count( ? )"}
+
+
+def test_near_duplicates_that_differ_from_the_rest_of_their_bucket(spark, workdir):
+    # made-up statements: pairs of 20 shared words and one of their own. A single hash per band puts many of the
+    # pairs into one bucket by the words that all statements share, where most members resemble no other pair.
+    common = " ".join(f"c{i}" for i in range(12))
+    pairs = [[f"select {common} {' '.join(f'p{n}w{i}' for i in range(8))} own{n}{side}" for side in "ab"] for n in range(40)]
+    rows = [{"query_id": t, "query_text": t, "start_time": T0} for pair in pairs for t in pair]
+    write_table(spark, workdir, "query_history", feed_schema(QUERY_HISTORY), rows)
+    clusters = {}
+    for r in P.near_duplicate_queries(spark, workdir, bands=4, rows_per_band=1).collect():
+        clusters.setdefault(r.cluster_id, []).append(r.fingerprint)
+    assert sorted(map(sorted, clusters.values())) == sorted(pairs)
+
+
+@pytest.mark.parametrize("part_members", [4, 1000])
+def test_all_word_sets_of_a_bucket_are_compared(spark, part_members):
+    rng = np.random.default_rng(3)
+    sets = [sorted({int(w) for w in rng.integers(0, 20, 26)}) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(sets)), "node long, words array<long>")
+    buckets = spark.createDataFrame([(i, 0, i % 2) for i in range(60)], "node long, band int, bucket long")
+    links = [tuple(r) for r in similar_sets(table, buckets, 0.8, part_members).collect()]
+    near = lambda a, b: len({*sets[a]} & {*sets[b]}) / len({*sets[a]} | {*sets[b]}) >= 0.8
+    pairs = [(a, b) for a in range(60) for b in range(a) if a % 2 == b % 2 and near(a, b)]
+
+    def groups(edges):
+        least = list(range(60))
+        for _ in range(60):
+            for a, b in edges:
+                least[a] = least[b] = min(least[a], least[b])
+        return least
+
+    assert groups(links) == groups(pairs) and len(pairs) > 10
+
+
 def test_approx_percentiles_within_rank_bound(spark, workdir):
     rng = np.random.default_rng(7)
     vals = rng.integers(1, 10_000, 3000)
