@@ -32,9 +32,13 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    found = near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of every group of near duplicates: one with the smallest id, or any if none has an id."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows, shingle_words=4, max_bits=4, id_col="__row")
+    found = found.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -109,15 +109,19 @@ def linked_vectors(vectors: DataFrame, least_cosine: float, id_col: str = "vec_i
     ``least_cosine`` or more. Vectors that are NULL, zero, without a label or
     with a NULL, infinite or undefined component link with nothing, as do
     vectors of different lengths. Equal vectors are compared once and counted
-    as often as they occur. ``kept`` marks the smallest id of each component.
+    as often as they occur. ``component_id`` is the smallest id of a component,
+    NULL if none of its vectors has an id. ``kept`` marks one row of each
+    component, with that id. Rows with repeated or NULL ids count one by one.
     """
     if not 0 < least_cosine < 1:
         raise ValueError("the cosine must lie between 0 and 1")
     value = lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))
     sound = F.col("label").isNotNull() & F.forall("vector", value) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col("embedding").alias("vector"), F.col(label).alias("label"))
-    rows = rows.withColumn("sound", F.coalesce(sound, F.lit(False)))
-    same = rows.where("sound").groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
+    rows = rows.withColumns({"sound": F.coalesce(sound, F.lit(False)), "row": F.monotonically_increasing_id()})
+    rows = stored(rows, "numbered-vectors")
+    first = F.min(F.struct(F.col("vec_id").isNull().alias("unnamed"), "vec_id", "row")).alias("first")
+    same = rows.where("sound").groupBy("label", "vector").agg(F.min("row").alias("rep"), F.count("*").alias("copies"), first)
     same = stored(same, "vectors")
     axes = principal_axes(same)
     width = math.sqrt(2 - 2 * least_cosine) + SLACK
@@ -161,15 +165,20 @@ def linked_vectors(vectors: DataFrame, least_cosine: float, id_col: str = "vec_i
             "label",
             "vector",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "rep").alias("component_id"),
+            F.coalesce("component", "rep").alias("component"),
+            "first",
         ),
         "vector-classes",
     )
+    firsts = stored(classes.groupBy("component").agg(F.min("first").alias("kept")), "kept-vectors")
+    classes = stored(classes.drop("first").join(firsts, "component"), "vector-components")
     single = rows.where("NOT sound").select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id")
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept")
     )
-    linked = rows.where("sound").join(classes, ["label", "vector"]).select("vec_id", "n_links", "component_id")
-    return linked.union(single).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    linked = rows.where("sound").join(classes, ["label", "vector"]).select(
+        "vec_id", "n_links", F.col("kept.vec_id").cast("long").alias("component_id"), (F.col("row") == F.col("kept.row")).alias("kept")
+    )
+    return linked.union(single)
 
 
 def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

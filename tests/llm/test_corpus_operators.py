@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from keepsake.llm import mixing, sharding, simhash
 from keepsake.llm.components import connected_components
 from keepsake.llm.tables import stored
@@ -80,6 +81,23 @@ def test_vector_links_match_all_pairs(spark):
         assert (r.n_links, r.component_id, r.kept) == (links[r.vec_id], least[r.vec_id], least[r.vec_id] == r.vec_id)
 
 
+def test_vectors_with_null_and_repeated_ids(spark):
+    near, far = [1.0, 0.01], [0.0, 1.0]
+    rows = [(None, [1.0, 0.0], 0), (7, near, 0), (7, near, 0), (None, far, 0), (None, None, 0)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98).collect()
+    key = lambda r: tuple(-1 if v is None else v for v in r)
+    assert sorted(map(key, found)) == [(-1, 0, -1, 1), (-1, 0, -1, 1), (-1, 2, 7, 0), (7, 2, 7, 0), (7, 2, 7, 1)]
+
+
+def test_one_document_of_each_group_survives(spark, documents):
+    docs = documents((None, "a clean text of its own", "a"), (5, "one two three four", "a"), (5, "one two three four", "a"),
+                     (None, "one two three four", "a"), (8, None, "a"))
+    kept = corpus_pipeline.simhash_dedup(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "a clean text of its own"), (5, "one two three four"), (8, None)}
+    assert kept.count() == 3
+
+
 def test_mix_meets_its_targets(spark, documents):
     draw = random.Random(4)
     texts = [(i, "w " * draw.randrange(400), draw.choice(["a", "b", "c", None])) for i in range(300)]
