@@ -15,11 +15,14 @@ from keepsake.llm.textstats import SYMBOLS, count_of, repeated_words, word_chars
 LINE_ENDS = tuple(c.encode() for c in ".!?:;,\"')]}…”’»。！？」')")
 #: Signs between the entries of a menu.
 SEPARATORS = re.compile(r"[|»›•·→]".encode())
-#: Phrases of page furniture, in lower case.
+#: Phrases of page furniture, in lower case, as whole words.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)"
-    rb"|enable javascript|subscribe to our|sign up for our|log in to|share (?:this|on)|click here|read more"
+    rb"(?<![\w\x80-\xff])(?:"
+    rb"(?:(?:copyright|\(c\)|\xc2\xa9)[^.]*[.,]? )?all rights reserved|accept (?:all )?cookies|cookie policy"
+    rb"|privacy policy|terms of (?:use|service)|(?:please )?enable javascript(?: to continue)?"
+    rb"|(?:subscribe to|sign up for) our|log in to|share (?:this|on)|click here|read more"
     rb"|skip to (?:main )?content|back to top"
+    rb")(?![\w\x80-\xff])"
 )
 #: Lines longer than this many words are prose that may mention such a phrase.
 BOILERPLATE_WORDS = 30
@@ -44,8 +47,10 @@ def failed_rule(line: bytes, words: int) -> str | None:
         return "navigation"
     if words < FRAGMENT_WORDS and not line.rstrip().endswith(LINE_ENDS):
         return "punctuation"
-    if words <= BOILERPLATE_WORDS and BOILERPLATE.search(line.lower()):
-        return "boilerplate"
+    if words <= BOILERPLATE_WORDS:
+        phrases = BOILERPLATE.findall(line.lower())
+        if phrases and 2 * sum(len(p.split()) for p in phrases) > words:
+            return "boilerplate"
     return None
 
 

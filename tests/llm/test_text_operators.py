@@ -35,6 +35,16 @@ def test_documents_that_lose_most_text_are_rejected(documents):
     assert (row.base_failed, row.kept, row.text) == (False, False, "one two three four five.")
 
 
+def test_prose_that_mentions_furniture_stays(documents):
+    prose = ["The brothers share one room.", "They share on occasion.", "He kept a blog in Tokyo.", "She hoped to read more.",
+             "After dinner they would share on Sundays whatever the garden had given."]
+    furniture = ["Read more.", "Click here to read more.", "Subscribe to our weekly newsletter.",
+                 "\u00a9 2020 Example Ltd. All rights reserved.", "Log in to comment.", "Share this article."]
+    (row,) = judge_lines(documents("\n".join(prose + furniture))).collect()
+    assert row.text.split("\n") == prose
+    assert judge_lines(documents(prose[-1])).first().kept
+
+
 def test_repeated_words_match_a_plain_count(documents):
     draw = random.Random(5)
     texts = [" ".join(draw.choice("ab") for _ in range(draw.randrange(60))) for _ in range(40)]
