@@ -34,6 +34,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 4
 #: Remembered words per task, in each of two generations; older ones are searched anew.
 REMEMBERED = 400_000
+#: Per segmentation, the stretches of the best ids that it replaces.
+CHANGES = "array<array<struct<start:int,length:int,ids:array<int>>>>"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 LOWEST = -1e300
 #: Latin, Greek and Cyrillic letters, with combining accents.
@@ -184,26 +186,31 @@ class PieceLattice:
             self.young[word] = known
         return known
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation of a whole text, and the scores of its ``n_best`` ones.
+    def encode(self, text: str) -> tuple[np.ndarray, list[float], list[list[tuple[int, int, list[int]]]]]:
+        """Ids of the best segmentation of a whole text, and the scores and changes of its ``n_best`` ones.
 
+        The changes turn the best ids into those of each segmentation, see
+        ``segmentation``; the best one has none.
         As usual for such vocabularies, one space is put before the text.
         An empty text has no pieces and one segmentation of score 0.
         """
         if not text:
-            return np.zeros(0, np.int32), [0.0]
+            return np.zeros(0, np.int32), [0.0], [[]]
         get, words = self.young.get, self.words.findall(" " + text)
         scores, packed, losses = zip(*[get(w) or self._known(w) for w in words])
         # Only the words that are cheapest to change can take part in the next best totals.
-        cheapest, totals, others = range(len(words)), [0.0], self.n_best - 1
+        cheapest, totals, others = range(len(words)), [(0.0, ())], self.n_best - 1
         if len(words) > others:
-            cheapest = np.argpartition(np.array(losses), others)[:others]
+            cheapest = np.argpartition(np.array(losses), others)[:others].tolist()
         for i in cheapest:
             found = self.search(words[i])
-            change = [found[0][0] - s for s, _ in found]
-            totals = heapq.nsmallest(self.n_best, [t + c for t in totals for c in change])
+            start, length = sum(map(len, packed[:i])) // 4, len(packed[i]) // 4
+            ways = [(found[0][0] - s, ((start, length, ids),) if k else ()) for k, (s, ids) in enumerate(found)]
+            every = [(t + c, changed + change) for t, changed in totals for c, change in ways]
+            totals = heapq.nsmallest(self.n_best, every, key=lambda way: way[0])
         score = sum(scores)
-        return np.frombuffer(b"".join(packed), np.int32), [score - t for t in totals]
+        changes = [sorted(changed) for _, changed in totals]
+        return np.frombuffer(b"".join(packed), np.int32), [score - t for t, _ in totals], changes
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids, without the space put before it."""
@@ -211,6 +218,14 @@ class PieceLattice:
         return b"".join(map(spelled.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
+def segmentation(ids: Iterable[int], changes: Iterable[tuple[int, int, list[int]]]) -> list[int]:
+    """The best ids with each change made: from ``start`` on, ``length`` ids are replaced by others."""
+    found = list(ids)
+    for start, length, others in sorted(changes, reverse=True):
+        found[start : start + length] = others
+    return found
+
+
 @lru_cache(maxsize=4)
 def lattice_of(model_file: str, n_best: int) -> PieceLattice:
     """One lattice per Python process, so that a worker's later tasks find the words it remembers."""
@@ -218,35 +233,44 @@ def lattice_of(model_file: str, n_best: int) -> PieceLattice:
 
 
 def encoded(text: Column, model_file: str, n_best: int = N_BEST) -> Column:
-    """A struct of ``ids``, ``scores`` (best first) and ``restored``: whether decoding gives the text back."""
+    """A struct of ``ids``, ``scores`` (best first), ``restored`` and ``changes``.
+
+    ``restored`` tells whether decoding gives the text back. ``changes`` has,
+    per score, what ``segmentation`` replaces in ``ids`` to get its pieces.
+    """
+    change = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
+    names = ["ids", "scores", "restored", "changes"]
 
-    @F.arrow_udf("struct<ids:array<int>,scores:array<double>,restored:boolean>")
+    @F.arrow_udf(f"struct<ids:array<int>,scores:array<double>,restored:boolean,changes:{CHANGES}>")
     def run(texts: pa.Array) -> pa.Array:
         lattice = lattice_of(model_file, n_best)
-        ids, scores, restored = [], [], []
+        ids, scores, restored, changes = [], [], [], []
         for t in texts:
             text = t.as_py() or ""
-            found, totals = lattice.encode(text)
+            found, totals, changed = lattice.encode(text)
             ids.append(found)
             scores.append(totals)
+            changes.append([[dict(zip(("start", "length", "ids"), c)) for c in way] for way in changed])
             restored.append(lattice.decode(found.tolist()) == text)
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         flat = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32())
         columns = [pa.ListArray.from_arrays(pa.array(ends), flat), pa.array(scores, pa.list_(pa.float64()))]
-        return pa.StructArray.from_arrays([*columns, pa.array(restored, pa.bool_())], ["ids", "scores", "restored"])
+        columns += [pa.array(restored, pa.bool_()), pa.array(changes, pa.list_(pa.list_(change)))]
+        return pa.StructArray.from_arrays(columns, names)
 
     return run.asNondeterministic()(text)
 
 
 def encode_documents(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> DataFrame:
-    """``doc_id``, ``ids``, ``n_pieces``, ``scores``, ``restored`` for every row of ``docs``.
+    """``doc_id``, ``ids``, ``n_pieces``, ``scores``, ``restored``, ``changes`` for every row of ``docs``.
 
+    ``segmentation(ids, changes[k])`` gives the pieces of the k-th best score.
     NULL texts are encoded as empty ones, without pieces. Repeated rows and
     NULL ids stay. Other columns are ignored.
     """
     found = docs.select("doc_id", encoded(F.col("text"), model_file, n_best).alias("found"))
     return found.select(
-        "doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_pieces"), "found.scores", "found.restored"
+        "doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_pieces"), "found.scores", "found.restored", "found.changes"
     )
 
 

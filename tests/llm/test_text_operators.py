@@ -9,7 +9,7 @@ import pytest
 
 from keepsake.llm.line_cleaning import clean_documents, judge_lines
 from keepsake.llm.main_text import extract, main_text
-from keepsake.llm.piece_lattice import MODEL_FILE, PieceLattice, encode_documents
+from keepsake.llm.piece_lattice import MODEL_FILE, PieceLattice, encode_documents, segmentation
 from keepsake.llm.quality_model import good_documents, score_documents
 
 PROSE = "The river rose again this morning, and nobody in the village was surprised by it."
@@ -139,6 +139,16 @@ def test_encoding_restores_every_text(documents, model_file):
     assert [r.n_pieces for r in rows][1:3] == [0, 0] and all(r.scores == sorted(r.scores, reverse=True) for r in rows)
 
 
+def test_every_segmentation_can_be_rebuilt(documents, model_file):
+    lattice = PieceLattice(model_file)
+    value = {i: score for i, score in lattice.vocabulary[0].values()}
+    for row in encode_documents(documents(PROSE, "thinking", "", f"{PROSE} {PROSE}"), model_file).collect():
+        ways = [segmentation(row.ids, changes) for changes in row.changes]
+        assert ways[0] == row.ids and len(ways) == len(row.scores) == len(set(map(tuple, ways)))
+        assert len({lattice.decode(way) for way in ways}) == 1
+        assert [sum(value[i] for i in way) for way in ways] == pytest.approx(row.scores)
+
+
 def test_quality_model_tells_held_out_documents_apart(spark, documents):
     draw = random.Random(2)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randrange(2, 9)))
