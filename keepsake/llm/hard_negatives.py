@@ -63,7 +63,7 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["codes"].combine_chunks().flatten().to_numpy().astype(np.int64).reshape(len(table), -1)
 
 
-def _tile(table: pa.Table):
+def _tile(table: pa.Table, block: int):
     """A tile's anchors, its rows in the order of their ids, and the scores by block of anchors."""
     is_anchor = table["is_anchor"]
     anchors = table.filter(is_anchor)
@@ -71,8 +71,8 @@ def _tile(table: pa.Table):
     if not len(anchors) or not len(rows):
         return
     left, right = _matrix(anchors), _matrix(rows)
-    for start in range(0, len(anchors), BLOCK):
-        yield anchors.slice(start, BLOCK), rows, packed_products(left[start : start + BLOCK], right)
+    for start in range(0, len(anchors), block):
+        yield anchors.slice(start, block), rows, packed_products(left[start : start + block], right)
 
 
 def _found(anchor, level, rows, index, score) -> pa.Table:
@@ -92,10 +92,10 @@ FOUND = "anchor long, level long, row long, vec_id long, score long"
 NOTHING = pa.schema([(c, pa.int64()) for c in ("anchor", "level", "row", "vec_id", "score")]).empty_table()
 
 
-def _closest(table: pa.Table, best: int) -> pa.Table:
+def _closest(table: pa.Table, best: int, block: int) -> pa.Table:
     """Each anchor's best rows in a tile of one label, without the anchor itself."""
     parts = [NOTHING]
-    for anchors, rows, scores in _tile(table):
+    for anchors, rows, scores in _tile(table, block):
         number = anchors["row"].to_numpy()
         order = highest_first(scores)[:, : best + 1]
         line = np.repeat(np.arange(len(order)), order.shape[1])
@@ -106,14 +106,14 @@ def _closest(table: pa.Table, best: int) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def _inside(table: pa.Table, best: int, percent: tuple[int, int]) -> pa.Table:
+def _inside(table: pa.Table, best: int, percent: tuple[int, int], block: int) -> pa.Table:
     """Each anchor's best rows of other labels in a tile, per level: the score of a positive.
 
     The scores that count are never below zero, so -1 stands for all others.
     """
     low, high = percent
     parts = [NOTHING]
-    for anchors, rows, scores in _tile(table):
+    for anchors, rows, scores in _tile(table, block):
         same = anchors["group"].to_numpy()[:, None] == rows["group"].to_numpy()[None, :]
         scores = np.where(same, -1, np.maximum(scores, -1))
         order = highest_first(scores)
@@ -173,7 +173,7 @@ def hard_negatives(
         F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"),
     )
     rows = stored(rows, "integer-vectors")
-    anchors = rows.where("is_anchor")
+    anchors, block = rows.where("is_anchor"), BLOCK
     parts, blocks = (max(1, -(-some.count() // TILE)) for some in (rows, anchors))
     number = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -188,10 +188,10 @@ def hard_negatives(
         order = Window.partitionBy("anchor", "level").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
-    near = tiles(anchors, "group").applyInArrow(lambda t: _closest(t, positives), FOUND)
+    near = tiles(anchors, "group").applyInArrow(lambda t: _closest(t, positives, block), FOUND)
     near = stored(first(near, positives), "positives")
     levels = near.groupBy(F.col("anchor").alias("row")).agg(F.collect_set("score").alias("levels"))
-    found = tiles(anchors.join(levels, "row")).applyInArrow(lambda t: _inside(t, negatives, percent), FOUND)
+    found = tiles(anchors.join(levels, "row")).applyInArrow(lambda t: _inside(t, negatives, percent, block), FOUND)
     found = stored(first(found, negatives), "negatives").alias("negative")
     names = anchors.select(F.col("row").alias("anchor"), F.col("vec_id").alias("anchor_id"))
     near = near.join(names, "anchor").alias("positive")

@@ -1,21 +1,22 @@
 """Phrases that occur together far more often than their parts suggest.
 
-Every unit (first a word of one language, later a phrase) gets a number by
-frequency, the most frequent first. Neighbouring units form pairs, which are
-counted by tiles of the grid (number, number): crowded tiles have one counter
-per cell, the rest is sorted and run-length counted. Frequent pairs are then
-numbered by frequency themselves and become the units of the next round, so
-two overlapping phrases of ``k`` words make one of ``k + 1``.
-
-Tasks count inside chunks of text; Spark adds up the chunks' counts and hands
-each chunk the numbers of its own frequent units. No vocabulary is broadcast.
+Every frequent unit (first a word of one language, later a phrase) gets a
+number by frequency, the most frequent first. Neighbouring units form pairs,
+which are counted by tiles of the grid (number, number): crowded tiles have one
+counter per cell, the rest is sorted and run-length counted. Frequent pairs are
+then numbered by frequency themselves and become the units of the next round,
+so two overlapping phrases of ``k`` words make one of ``k + 1``.
+
+Tasks know the numbers of a bounded number of the most frequent units. Phrases
+made of other units are counted by their text, unless no other unit is frequent.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,10 @@ from keepsake.llm.tables import numbered, read, stored
 #: Characters that end a piece; phrases never reach across them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Words that a task counts at once. A longer text stays whole.
-CHUNK_WORDS = 1 << 19
+CHUNK_WORDS = 1 << 21
+#: Units of each length whose numbers every task knows, and the longest text among them in bytes.
+KNOWN = 1 << 19
+KNOWN_BYTES = 64
 #: Units on each side of a tile.
 TILE = 512
 #: Share of a tile's cells that its pairs must reach to be counted by direct address.
@@ -33,127 +37,142 @@ CROWDED = 1 / 8
 UNITE = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 
 
-class Codes(dict):
-    """Numbers the words of one language as they come; all languages of a chunk share the numbers."""
-
-    def __init__(self, lang: str, units: list[tuple[str, bytes]]):
-        super().__init__({b".": -1})
-        self.lang, self.units = lang, units
-
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = len(self.units)
-        self.units.append((self.lang, word))
-        return code
-
-
-def word_codes(text: bytes, codes: Codes) -> np.ndarray:
-    """The codes of a text's words, A-Z lower-cased, with -1 after every piece."""
-    words = text.lower().translate(UNITE).replace(b".", b" . ").split()
-    words.append(b".")
-    return np.fromiter(map(codes.__getitem__, words), np.int32, len(words))
+def words_of(text: bytes) -> list[bytes]:
+    """A text's words, A-Z lower-cased, with a full stop after every piece."""
+    return [*text.lower().translate(UNITE).replace(b".", b" . ").split(), b"."]
 
 
 def count_pairs(x: np.ndarray, y: np.ndarray, size: int):
-    """Count the pairs ``(x[i], y[i])`` of numbers below ``size``.
-
-    Returns the place of each pair in the list of distinct ones, then that
-    list: left numbers, right numbers, counts.
-    """
+    """Count the pairs ``(x[i], y[i])`` of numbers below ``size``: left numbers, right numbers, counts."""
     across = size // TILE + 1
     tile = x // TILE * across + y // TILE
     order = np.argsort(tile, kind="stable")
     edges = np.flatnonzero(np.diff(tile[order], prepend=-1, append=-1))
-    place = np.empty(len(x), np.int64)
-    found, sparse, known = [], [], 0
+    found, sparse = [], [order[:0]]
     for start, end in zip(edges, edges[1:]):
         here = order[start:end]
         if len(here) < CROWDED * TILE * TILE:
             sparse.append(here)
             continue
-        cell = x[here] % TILE * TILE + y[here] % TILE
-        counts = np.bincount(cell, minlength=TILE * TILE)
+        counts = np.bincount(x[here] % TILE * TILE + y[here] % TILE)
         used = np.flatnonzero(counts)
-        at = np.zeros(TILE * TILE, np.int64)
-        at[used] = np.arange(known, known + len(used))
-        place[here] = at[cell]
-        known += len(used)
         row, column = divmod(int(tile[here[0]]), across)
         found.append((row * TILE + used // TILE, column * TILE + used % TILE, counts[used]))
-    if sparse:
-        here = np.concatenate(sparse)
-        pairs, inverse, counts = np.unique(x[here] * size + y[here], return_inverse=True, return_counts=True)
-        place[here] = known + inverse
-        found.append((pairs // size, pairs % size, counts))
-    if not found:
-        return place, *(np.zeros(0, np.int64) for _ in range(3))
-    return place, *(np.concatenate(part) for part in zip(*found))
+    here = np.concatenate(sparse)
+    pairs, counts = np.unique(x[here] * size + y[here], return_counts=True)
+    found.append((pairs // size, pairs % size, counts))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _row(chunk: int, codes: np.ndarray, left: pa.Array, right: pa.Array, count: np.ndarray) -> pa.RecordBatch:
-    """A chunk: the code at every position, and per code its unit with its count here."""
-    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    units = pa.StructArray.from_arrays([left, right, pa.array(count, pa.int64())], ["left", "right", "count"])
-    return pa.record_batch(
-        [pa.array([chunk], pa.int64()), one(pa.array(codes, pa.int32())), one(units)], ["chunk", "codes", "units"]
-    )
+class Units:
+    """What tasks know of the units found so far: numbers of words, then of pairs of numbers, length by length.
 
+    At most ``limit`` units of each length are known; ``all_known`` is True while no frequent one is missing.
+    """
 
-def word_chunks(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """``chunk``, ``codes``, ``units``: all texts as word codes; a unit is a language and a word."""
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.words: dict[str, dict[bytes, int]] = {}
+        self.pairs: list[tuple[np.ndarray, np.ndarray]] = []
+        self.length, self.all_known = 0, False
+
+    def add(self, level: DataFrame) -> None:
+        """Learn the most frequent units of the next length from their table."""
+        known = F.col("number") < self.limit
+        if self.length:
+            known &= (F.col("left") < self.limit) & (F.col("right") < self.limit)
+        else:
+            known &= F.octet_length("phrase") <= KNOWN_BYTES
+        self.all_known = (self.all_known or not self.length) and level.where(~known).isEmpty()
+        rows = level.where(known)
+        if self.length:
+            left, right, number = (c.to_numpy() for c in rows.select("left", "right", "number").toArrow().columns)
+            keys = left * self.limit + right
+            order = np.argsort(keys)
+            self.pairs.append((keys[order], number[order]))
+        else:
+            for lang, word, number in zip(*(c.to_pylist() for c in rows.select("lang", "phrase", "number").toArrow().columns)):
+                self.words.setdefault(lang, {})[word] = number
+        self.length += 1
+
+    def numbers(self, words: list[bytes], lang: str) -> np.ndarray:
+        """At every place the number of the unit that starts there, -1 if there is none or it is not known."""
+        known = self.words.get(lang, {})
+        found = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
+        for keys, number in self.pairs:
+            longer = np.full(len(found), -1)
+            at = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
+            if len(at) and len(keys):
+                key = found[at] * self.limit + found[at + 1]
+                place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                longer[at] = np.where(keys[place] == key, number[place], -1)
+            found = longer
+        return found
+
+
+def _other_phrases(words: list[bytes], numbers: np.ndarray, length: int):
+    """All phrases of ``length`` words that are not a pair of two known units."""
+    inside = np.array([w != b"." for w in words])
+    whole = np.lib.stride_tricks.sliding_window_view(inside, length).all(axis=1) if len(words) >= length else inside[:0]
+    known = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
+    for i in np.flatnonzero(whole & ~known[: len(whole)]).tolist():
+        yield b" ".join(words[i : i + length])
+
+
+COUNTED = "lang string, phrase binary, left long, right long, n long"
+
+
+def phrase_counts(texts: DataFrame, units: Units) -> DataFrame:
+    """How often each phrase occurs that is one word longer than ``units``.
+
+    A phrase is named by the numbers ``left`` and ``right`` of its two known
+    units, else by ``lang`` and its text. Infrequent ones may be missing.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(units)
+    limit, chunk_words = units.limit, CHUNK_WORDS
+    names = [c.split()[0] for c in COUNTED.split(", ")]
+
+    def by_text(lang: str, counts: Counter):
+        empty = pa.nulls(len(counts), pa.int64())
+        columns = [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()), empty, empty]
+        return pa.record_batch([*columns, pa.array(list(counts.values()), pa.int64())], names)
+
+    def by_number(parts: list[np.ndarray]):
+        found = np.concatenate(parts)
+        at = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
+        left, right, count = count_pairs(found[at], found[at + 1], limit)
+        empty = [pa.nulls(len(count), pa.string()), pa.nulls(len(count), pa.binary())]
+        return pa.record_batch([*empty, *(pa.array(c, pa.int64()) for c in (left, right, count))], names)
 
     def run(batches):
-        chunk = TaskContext.get().partitionId() << 32
-
-        def flush():
-            codes = np.concatenate(parts)
-            langs, words = pa.array([u[0] for u in units], pa.string()), pa.array([u[1] for u in units], pa.binary())
-            return _row(chunk, codes, langs, words, np.bincount(codes[codes >= 0], minlength=len(units)))
-
-        units, by_lang, parts, size = [], {}, [], 0
+        units = shared.value
+        parts, others, size = [], {}, 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang not in by_lang:
-                    by_lang[lang] = Codes(lang, units)
-                parts.append(word_codes(text.as_py(), by_lang[lang]))
-                size += len(parts[-1])
-                if size >= CHUNK_WORDS:
-                    yield flush()
-                    units, by_lang, parts, size = [], {}, [], 0
-                    chunk += 1
+                words = words_of(text.as_py())
+                size += len(words)
+                counts = others.setdefault(lang, Counter())
+                if not units.length:
+                    counts.update(words)
+                else:
+                    parts.append(units.numbers(words, lang))
+                    if not units.all_known:
+                        counts.update(_other_phrases(words, parts[-1], units.length + 1))
+                if size >= chunk_words:
+                    yield from flush(parts, others)
+                    parts, others, size = [], {}, 0
+        yield from flush(parts, others)
+
+    def flush(parts, others):
+        for lang, counts in others.items():
+            counts.pop(b".", None)
+            if counts:
+                yield by_text(lang, counts)
         if parts:
-            yield flush()
-
-    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
-    slim = docs.select(lang, F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    units = "array<struct<left: string, right: binary, count: bigint>>"
-    return slim.mapInArrow(run, f"chunk long, codes array<int>, units {units}")
-
-
-def pair_chunks(chunks: DataFrame) -> DataFrame:
-    """The same chunks one round on: a unit is a pair of neighbouring units, named by their numbers.
-
-    ``known`` lists the codes of a chunk that are frequent overall, with their numbers.
-    """
+            yield by_number(parts)
 
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                codes = batch.column("codes")[i].values.to_numpy()
-                known = batch.column("known")[i].values
-                code, number = (known.field(f).to_numpy() for f in ("code", "number"))
-                order = np.argsort(number)
-                number = number[order]
-                ranks = np.full(max(codes.max(initial=0), code.max(initial=0)) + 2, -1, np.int64)
-                ranks[code[order]] = np.arange(len(order))
-                ranks = ranks[codes]
-                pairs = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
-                place, left, right, count = count_pairs(ranks[pairs], ranks[pairs + 1], len(number))
-                after = np.full(len(codes), -1, np.int32)
-                after[pairs] = place
-                yield _row(batch.column("chunk")[i].as_py(), after, pa.array(number[left]), pa.array(number[right]), count)
-
-    units = "array<struct<left: bigint, right: bigint, count: bigint>>"
-    return chunks.mapInArrow(run, f"chunk long, codes array<int>, units {units}")
+    counted = texts.mapInArrow(run, COUNTED)
+    return counted.groupBy("lang", "phrase", "left", "right").agg(F.sum("n").alias("n"))
 
 
 def phrase_levels(docs: DataFrame, max_words: int, least: int, text_col: str, lang_col: str) -> list[DataFrame]:
@@ -163,38 +182,34 @@ def phrase_levels(docs: DataFrame, max_words: int, least: int, text_col: str, la
     ``n``, ``left`` and ``right`` (numbers of the phrases one word shorter), ``heads`` and ``tails``
     (occurrences of its first and of its last 1, 2, ... words), ``total`` (all words of the language).
     """
-    chunks = stored(word_chunks(docs, text_col, lang_col), "word-chunks")
-    levels: list[DataFrame] = []
-    for length in range(1, max_words + 1):
-        here = chunks.select("chunk", F.posexplode("units").alias("code", "unit")).select("chunk", "code", "unit.*")
-        counts = here.groupBy("left", "right").agg(F.sum("count").alias("n"))
-        if length == 1:
-            counts = stored(counts, "words")
-            total = counts.groupBy("left").agg(F.sum("n").alias("total"))
-        frequent = numbered(counts.where(F.col("n") >= least), "number", F.desc("n"), F.col("left"), F.col("right"))
-        frequent = stored(frequent, "frequent-units")
-        if length == 1:
-            none = F.array().cast("array<bigint>")
-            table = frequent.join(total, "left").select(
-                "number", F.col("left").alias("lang"), F.col("right").alias("phrase"), F.col("right").alias("last"), "n",
-                F.lit(None).cast("long").alias("left"), F.lit(None).cast("long").alias("right"),
-                none.alias("heads"), none.alias("tails"), "total",
-            )
-        else:
-            one, two, shorter = levels[-1].alias("one"), levels[-1].alias("two"), frequent.alias("pair")
-            both = shorter.join(one, F.col("pair.left") == F.col("one.number"))
-            both = both.join(two, F.col("pair.right") == F.col("two.number"))
-            table = both.select(
-                "pair.number", "one.lang", F.concat("one.phrase", F.lit(b" "), "two.last").alias("phrase"), "two.last",
-                "pair.n", "pair.left", "pair.right",
-                F.concat("one.heads", F.array("one.n")).alias("heads"),
-                F.concat("two.tails", F.array("two.n")).alias("tails"), "one.total",
-            )
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
+    texts = docs.select(lang, F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    units, levels = Units(KNOWN), []
+    words = stored(phrase_counts(texts, units), "words")
+    total = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    words = numbered(words.where(F.col("n") >= least), "number", F.desc("n"), F.col("lang"), F.col("phrase"))
+    none = F.array().cast("array<bigint>")
+    words = words.join(total, "lang").withColumns({"last": F.col("phrase"), "heads": none, "tails": none})
+    levels.append(stored(words, "frequent-words"))
+    for length in range(2, max_words + 1):
+        shorter = levels[-1]
+        units.add(shorter)
+        found = stored(phrase_counts(texts, units).where(F.col("n") >= least), "frequent-pairs")
+        pairs = found.where("phrase IS NULL").select("left", "right", "n")
+        if not units.all_known:
+            part = lambda n: F.substring_index(F.col("phrase").cast("string"), " ", n).cast("binary")
+            named = found.where("phrase IS NOT NULL").select("lang", part(length - 1).alias("l"), part(1 - length).alias("r"), "n")
+            numbers = shorter.select("lang", "phrase", "number")
+            named = named.join(numbers.toDF("lang", "l", "left"), ["lang", "l"]).join(numbers.toDF("lang", "r", "right"), ["lang", "r"])
+            pairs = pairs.union(named.select("left", "right", "n"))
+        pairs = numbered(pairs, "number", F.desc("n"), F.col("left"), F.col("right")).alias("pair")
+        one, two = shorter.alias("one"), shorter.alias("two")
+        both = pairs.join(one, F.col("pair.left") == F.col("one.number")).join(two, F.col("pair.right") == F.col("two.number"))
+        table = both.select(
+            "pair.*", "one.lang", F.concat("one.phrase", F.lit(b" "), "two.last").alias("phrase"), "two.last", "one.total",
+            F.concat("one.heads", F.array("one.n")).alias("heads"), F.concat("two.tails", F.array("two.n")).alias("tails"),
+        )
         levels.append(stored(table, "phrases"))
-        if length < max_words:
-            known = here.join(frequent.select("left", "right", "number"), ["left", "right"]).groupBy("chunk")
-            known = known.agg(F.collect_list(F.struct("code", "number")).alias("known"))
-            chunks = stored(pair_chunks(chunks.select("chunk", "codes").join(known, "chunk")), "pair-chunks")
     return levels
 
 

@@ -54,9 +54,10 @@ def texts(seed, n):
     return rows + [(None, "en"), ("", "en"), (" . ,", None)] + rows[:10]
 
 
-@pytest.mark.parametrize("max_words, least, best", [(3, 10, None), (2, 1, 7), (4, 3, None)])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, max_words, least, best):
+@pytest.mark.parametrize("known, max_words, least, best", [(10**5, 3, 10, None), (6, 2, 1, 7), (12, 4, 3, None)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, known, max_words, least, best):
     monkeypatch.setattr(phrases, "CHUNK_WORDS", 300)
+    monkeypatch.setattr(phrases, "KNOWN", known)
     rows = texts(max_words, 150)
     docs = spark.createDataFrame([(t, lang, 5, "x") for t, lang in rows], COLUMNS)
     got = sorted(tuple(r) for r in collocations(docs, max_words, least, best=best).collect())
@@ -82,7 +83,7 @@ def test_crowded_and_sparse_tiles_count_alike():
     crowded = draw.integers(0, 400, (2, 60_000))
     sparse = draw.integers(0, 5_000, (2, 20_000))
     x, y = np.concatenate([crowded, sparse], axis=1)
-    place, left, right, count = count_pairs(x, y, 5_000)
-    assert len(set(zip(left, right))) == len(left)
-    assert (left[place] == x).all() and (right[place] == y).all()
-    assert (np.bincount(place) == count).all()
+    left, right, count = count_pairs(x, y, 5_000)
+    want = Counter(zip(x.tolist(), y.tolist()))
+    assert len(left) == len(want)
+    assert dict(zip(zip(left.tolist(), right.tolist()), count.tolist())) == want
