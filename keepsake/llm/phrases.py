@@ -14,6 +14,7 @@ made of other units are counted by their text, unless no other unit is frequent.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,10 @@ from keepsake.llm.tables import numbered, read, stored
 #: Characters that end a piece; phrases never reach across them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Words that a task counts at once. A longer text stays whole.
-CHUNK_WORDS = 1 << 21
-#: Units of each length whose numbers every task knows, and the longest text among them in bytes.
-KNOWN = 1 << 19
+CHUNK_WORDS = 1 << 19
+#: Units of each length whose numbers every task knows, and the longest word among them in bytes.
+#: They take about 300 MB of a Python worker if there are as many.
+KNOWN = 1 << 21
 KNOWN_BYTES = 64
 #: Units on each side of a tile.
 TILE = 512
@@ -98,7 +100,7 @@ class Units:
     def numbers(self, words: list[bytes], lang: str) -> np.ndarray:
         """At every place the number of the unit that starts there, -1 if there is none or it is not known."""
         known = self.words.get(lang, {})
-        found = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
+        found = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
         for keys, number in self.pairs:
             longer = np.full(len(found), -1)
             at = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
