@@ -75,8 +75,8 @@ def lookback_load(source: DataFrame, feed: Feed, archive: Archive, window_micros
 
     Recovers rows the strict cursor rule loses (ties and late arrivals within
     the window). Both sides are cut to the window before the anti join, so
-    only the archive's tail is read. The batch is not tagged ascending, since
-    it may hold values below the mark. Using every column as the identity
+    only the archive's tail is read. The batch may hold values below the mark,
+    so it notes the mark for later loads. Using every column as the identity
     (with ``null_safe``) also captures revised rows, which ``latest`` can then
     reduce to the newest version.
     """
@@ -86,11 +86,11 @@ def lookback_load(source: DataFrame, feed: Feed, archive: Archive, window_micros
     keys = list(identity or feed.identity or feed.columns)
     if archive.exists(table):
         mark = archive.column_mark(table, feed.cursor)
-        mark = FLOOR_MICROS if mark is None else mark
-        delta = lookback(src, archive.read(table), feed.cursor, mark, window_micros, keys, null_safe)
+        since = FLOOR_MICROS if mark is None else mark
+        delta = lookback(src, archive.read(table), feed.cursor, since, window_micros, keys, null_safe)
     else:
-        delta = src
-    n = archive.append(table, stamp(delta, run_ts), run_ts)
+        mark, delta = None, src
+    n = archive.append(table, stamp(delta, run_ts), run_ts, mark=mark)
     return LoadResult(table, run_ts, n)
 
 

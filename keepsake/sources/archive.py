@@ -19,8 +19,9 @@ are read under that schema with NULL in columns they lack.
 The batch stamp is never below any ``archived_at`` value inside the batch,
 so a reader that wants rows stamped after ``m`` can skip whole batches with
 stamp ``<= m`` without opening them. The ``-asc`` tag marks a cursor load,
-whose cursor values all lie above every earlier batch's; marks then read
-only the newest batches instead of the table's whole history.
+whose cursor values all lie above every earlier batch's. A load that may hold
+earlier values notes the mark it found instead (``-mark<micros>``). Either way
+the next mark reads only the newest batches, not the table's whole history.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ class TableExistsError(ValueError):
 
 
 ASCENDING_TAG = "asc"
+MARK_TAG = "mark"
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,8 @@ class Batch:
     path: str
     # Every cursor value in the batch is above every value in earlier batches.
     ascending: bool = False
+    # The latest cursor value stored before the batch, if the load noted it.
+    mark: int | None = None
 
 
 def _use_micros_timestamps(spark: SparkSession) -> None:
@@ -112,7 +116,9 @@ class Archive:
         found = []
         for name in names:
             parts = name[len(BATCH_PREFIX) :].split("-")
-            found.append(Batch(int(parts[0]), f"{self.path(table)}/{name}", ascending=parts[-1] == ASCENDING_TAG))
+            tag = parts[-1]
+            mark = int(tag[len(MARK_TAG) :]) if tag.startswith(MARK_TAG) else None
+            found.append(Batch(int(parts[0]), f"{self.path(table)}/{name}", tag == ASCENDING_TAG, mark))
         return sorted(found, key=lambda batch: (batch.stamp, batch.path))
 
     def tables(self) -> list[str]:
@@ -159,12 +165,13 @@ class Archive:
         return self.spark.read.schema(schema).parquet(*[b.path for b in batches])
 
     def read_batch(self, table: str, stamp: int) -> DataFrame:
+        """All rows appended under one stamp."""
         batches = self.batches(table)
         schema = self.schema(table, batches)
         hit = [b for b in batches if b.stamp == stamp]
         if not hit:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(hit[0].path)
+        return self.spark.read.schema(schema).parquet(*[b.path for b in hit])
 
     def latest_stamp(self, table: str) -> int | None:
         batches = self.batches(table)
@@ -196,36 +203,32 @@ class Archive:
 
         Cursor loads only append rows above every stored value and tag their
         batches as ascending, so the newest non-empty batch of an ascending
-        run holds the maximum: a run costs one batch, not the whole history.
-        Below the first untagged batch (a lookback load, say) the rest of the
-        table is scanned once.
+        run holds the maximum. Lookback loads note the mark before them, which
+        together with their own rows gives the new one. Either way a mark
+        costs one or few batches, not the whole history. Below a batch with
+        neither tag the rest of the table is scanned once.
         """
         batches = self.batches(table)
-        if not batches:
-            return None
-        schema = self.schema(table, batches)
         for i in range(len(batches) - 1, -1, -1):
             b = batches[i]
-            if b.ascending or i == 0:
-                paths = [b.path]
-            else:
-                paths = [x.path for x in batches[: i + 1]]
-            row = (
-                self.spark.read.schema(schema)
-                .parquet(*paths)
-                .agg(F.unix_micros(F.max(column)).alias("m"))
-                .first()
-            )
-            if row is not None and row["m"] is not None:
-                return int(row["m"])
-            if len(paths) > 1:
-                return None
+            alone = b.ascending or b.mark is not None or i == 0
+            found = self._latest(table, [b] if alone else batches[: i + 1], column)
+            if b.mark is not None:
+                return b.mark if found is None else max(found, b.mark)
+            if found is not None or not alone:
+                return found
         return None
 
+    def _latest(self, table: str, batches: list[Batch], column: str) -> int | None:
+        """The latest value of a timestamp column in some batches, in epoch micros."""
+        rows = self.spark.read.schema(self.schema(table)).parquet(*[b.path for b in batches])
+        found = rows.agg(F.unix_micros(F.max(column))).first()[0]
+        return None if found is None else int(found)
+
     # ---- writing -------------------------------------------------------
 
     def append(self, table: str, df: DataFrame, stamp: int, *, check_stamp: bool = True,
-               ascending: bool = False, rebalance: bool | None = None) -> int:
+               ascending: bool = False, mark: int | None = None, rebalance: bool | None = None) -> int:
         """Write ``df`` as one batch and return the number of rows written.
 
         Widens the stored schema first (new columns are NULL in old rows,
@@ -233,7 +236,8 @@ class Archive:
         ``check_stamp`` the stamp must be later than every stored batch;
         without it, batches of one stamp are all kept and read.
         ``ascending`` tags a batch whose cursor values all lie above every
-        stored one, which lets later marks read only the newest batches.
+        stored one, ``mark`` notes the latest cursor value stored so far; both
+        let later marks read only the newest batches.
         ``rebalance`` lets adaptive execution size the output files, so a small
         delta cut from a large scan does not leave one tiny file per task. By
         default it applies to appends to an existing table; a first load copies
@@ -248,6 +252,8 @@ class Archive:
                 )
             df = align(df, widen(self.schema(table, batches), df.schema))
         tag = f"-{ASCENDING_TAG}" if ascending else ""
+        if mark is not None and mark >= 0:
+            tag = f"-{MARK_TAG}{mark}"
         target = f"{self.path(table)}/{BATCH_PREFIX}{stamp:020d}-{uuid.uuid4().hex[:12]}{tag}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         if rebalance is None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from keepsake.operators.incremental import high_water_mark
+from keepsake.plans.staging import lookback_load
 from keepsake.sources.archive import Archive
+from keepsake.sources.feeds import CURSOR, Feed
 
 
 def test_uncommitted_attempt_is_ignored_and_retry_reuses_the_stamp(spark, workdir):
@@ -80,3 +82,27 @@ def test_stored_tables_are_exposed_to_spark_sql(spark, workdir):
     assert arch.tables() == ["a", "b"]
     assert arch.register_views("arch_") == ["arch_a", "arch_b"]
     assert spark.sql("SELECT count(*) AS n FROM arch_b").first().n == 2
+
+
+def test_a_stamp_read_back_has_the_rows_of_all_its_batches(spark, workdir):
+    arch = Archive(spark, workdir)
+    for i in (1, 2):
+        arch.append("t", spark.createDataFrame([(i,)], "id bigint"), 50, check_stamp=False)
+    arch.append("t", spark.createDataFrame([(3,)], "id bigint"), 60)
+    assert sorted(r.id for r in arch.read_batch("t", 50).collect()) == [1, 2]
+    assert arch.read_batch("t", 55).collect() == []
+
+
+def test_lookback_loads_never_scan_the_table_for_their_mark(spark, workdir, monkeypatch):
+    feed = Feed(name="f", ddl="id bigint, ts timestamp", rule=CURSOR, cursor="ts", identity=("id",))
+    arch, opened = Archive(spark, workdir), []
+    latest = Archive._latest
+    monkeypatch.setattr(Archive, "_latest", lambda self, t, batches, c: opened.append(len(batches)) or latest(self, t, batches, c))
+    rows = []
+    for run in range(1, 11):
+        # every third run brings late rows only
+        rows += [(run, 1000 - run if run % 3 == 0 else 1000 + 10 * run)]
+        source = spark.createDataFrame(rows, "id bigint, t bigint").select("id", F.timestamp_micros("t").alias("ts"))
+        assert lookback_load(source, feed, arch, 500, run_ts=run).rows == 1
+        assert arch.column_mark(feed.staging_table, "ts") == high_water_mark(arch.read(feed.staging_table), "ts")
+    assert set(opened) == {1}

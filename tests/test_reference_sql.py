@@ -20,6 +20,7 @@ from keepsake.plans import governance as G
 from keepsake.plans import lineage as L
 from keepsake.plans import performance as P
 from keepsake.plans import security as S
+from keepsake.plans import usage as U
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "keepsake" / "plans" / "sql"
 
@@ -75,6 +76,7 @@ CASES = {
     "query_credit_attribution": C.query_credit_attribution,
     "warehouse_hourly_load": C.warehouse_hourly_load,
     "warehouse_idle_hours": C.warehouse_idle_hours,
+    "warehouse_peak_concurrency": U.warehouse_peak_concurrency,
     "top_expensive_queries": P.top_expensive_queries,
     "error_code_summary": P.error_code_summary,
     "spill_heavy_queries": P.spill_heavy_queries,
