@@ -10,6 +10,7 @@ in an article or main element, only text in such elements is considered.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -37,30 +38,50 @@ INLINE = frozenset(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements inside which an open item of an outer list or table stays open.
 SCOPES = frozenset("ul ol dl table body html".split())
-#: Names, roles and classes of page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal"
-    r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|comments?|disqus|respond|footer|contentinfo"
-    r"|complementary|masthead|(?:site|page|top)-header|share|sharing|social|newsletter|subscribe|related|search)(?:$|[\s_-])"
-    r"|^header$",
+#: Names, roles and classes of blocks that are never the article, whatever they hold.
+EXTRAS = re.compile(
+    r"(?:^|[_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|comments?"
+    r"|disqus|respond|share|sharing|social|newsletter|subscribe|related)(?:$|[_-])",
     re.I,
 )
-WHOLE = frozenset(["html", "body", "main", "article"])
+#: Those of the page's frame. Wrappers around frame and article often bear such a name too.
+FRAME = re.compile(
+    r"(?:^|[_-])(?:banner|modal|sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|footer|contentinfo"
+    r"|complementary|masthead|(?:site|page|top)-header|search)(?:$|[_-])|^header$",
+    re.I,
+)
+#: Parts of a name by which a block says what it has, not what it is.
+STATES = re.compile(r"^(?:no|has|with|without|is|hide|show)[_-]|[_-](?:open|closed|enabled|disabled|on|off)$", re.I)
+WRAPPERS = re.compile(r"(?:^|[_-])(?:wrap(?:per)?|content|container|layout|main|page|primary)(?:$|[_-])", re.I)
+WHOLE = frozenset(["html", "body", "main"])
 ARTICLES = ("article", "main")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
-#: A block named like furniture is the text if it holds more than this share of the page's text outside links.
+#: What a block's element and names say about it.
+PLAIN, WRAPPER, FURNITURE, EXTRA = range(4)
+#: A form, header or wrapper is the text if it holds more than this share of the page's text outside links.
 MOST_TEXT = 0.75
 
 
+def _kind(tag: str, names: list[str]) -> int:
+    """What a block is by its names; an article element can only be an extra, such as a reader's comment."""
+    kind = PLAIN
+    for name in names:
+        if EXTRAS.search(name):
+            kind = max(kind, WRAPPER if STATES.search(name) else EXTRA)
+        elif tag != "article" and FRAME.search(name):
+            kind = max(kind, WRAPPER if STATES.search(name) or WRAPPERS.search(name) else FURNITURE)
+    return kind
+
+
 class _Linked(str):
     """Text inside a link."""
 
 
 class _Node:
-    __slots__ = ("tag", "up", "down", "chars", "tags", "link_chars", "link_tags", "skipped", "doubtful", "density")
+    __slots__ = ("tag", "up", "down", "chars", "tags", "link_chars", "link_tags", "skipped", "kind", "density")
 
-    def __init__(self, tag: str, up: _Node | None, skipped: bool, doubtful: bool = False):
-        self.tag, self.up, self.skipped, self.doubtful = tag, up, skipped, doubtful
+    def __init__(self, tag: str, up: _Node | None, skipped: bool, kind: int = PLAIN):
+        self.tag, self.up, self.skipped, self.kind = tag, up, skipped, kind
         self.down: list[_Node | str] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density = 1, 0.0
@@ -73,6 +94,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top = self.now = _Node("html", None, False)
         self.blocks = [self.top]
+        self.open = Counter()
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -94,33 +116,32 @@ class _Tree(HTMLParser):
         self._end(("p",), SCOPES)
         known = dict(attrs) if attrs else {}
         skipped = self.now.skipped or tag in SKIPPED or "hidden" in known or known.get("aria-hidden") == "true"
-        doubtful = tag == "form" or tag == "header" and not self._inside("article")
-        if not skipped and not doubtful and known and tag not in WHOLE:
-            doubtful = any(FURNITURE.search(known.get(k) or "") for k in ("class", "id", "role"))
-        node = _Node(tag, self.now, skipped, doubtful)
+        kind = WRAPPER if tag == "form" or tag == "header" and not self.open["article"] else PLAIN
+        if not skipped and known and tag not in WHOLE:
+            names = " ".join(known.get(k) or "" for k in ("class", "id", "role")).split()
+            kind = max(kind, _kind(tag, names))
+        node = _Node(tag, self.now, skipped or kind == EXTRA, kind)
         self.now.down.append(node)
         self.blocks.append(node)
+        self.open[tag] += 1
         self.now = node
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers are not needed."""
         return j
 
-    def _inside(self, tag: str) -> bool:
-        at = self.now
-        while at and at.tag != tag:
-            at = at.up
-        return at is not None
-
     def _end(self, tags, scopes=frozenset()) -> None:
         """Close the innermost open block among ``tags``, unless a scope lies in between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         at = self.now
-        while at.up and at.tag not in tags:
+        while at.tag not in tags:
             if at.tag in scopes:
                 return
             at = at.up
-        if at.up:
-            self.now = at.up
+        while self.now is not at.up:
+            self.open[self.now.tag] -= 1
+            self.now = self.now.up
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -142,19 +163,24 @@ class _Tree(HTMLParser):
 
 
 def _skip_furniture(blocks: list[_Node]) -> None:
-    """Skip the doubtful blocks, except those that hold an article element or most of the page's text."""
-    if not any(node.doubtful for node in blocks):
+    """Skip furniture, unless it holds all articles or all text of the page, and wrappers that hold neither an article nor most text."""
+    if not any(node.kind for node in blocks):
         return
-    plain, holds = {}, set()
+    plain, articles = {}, {}
     for node in reversed(blocks):
         own = plain[id(node)] = plain.get(id(node), 0) + node.chars - node.link_chars
+        held = articles[id(node)] = articles.get(id(node), 0) + (node.tag in ARTICLES and not node.skipped)
         if node.up and not node.skipped:
             plain[id(node.up)] = plain.get(id(node.up), 0) + own
-            if node.tag in ARTICLES or id(node) in holds:
-                holds.add(id(node.up))
-    most = MOST_TEXT * plain[id(blocks[0])]
+            articles[id(node.up)] = articles.get(id(node.up), 0) + held
+    text, every = plain[id(blocks[0])], articles[id(blocks[0])]
     for node in blocks:
-        if node.up and node.up.skipped or node.doubtful and id(node) not in holds and plain[id(node)] <= most:
+        held, own = articles[id(node)], plain[id(node)]
+        if node.kind == FURNITURE:
+            node.skipped |= not (held == every if every else own == text)
+        elif node.kind == WRAPPER:
+            node.skipped |= not held and own <= MOST_TEXT * text
+        if node.up and node.up.skipped:
             node.skipped = True
 
 

@@ -103,15 +103,17 @@ def _compare(table: pa.Table, axes: dict[int, np.ndarray], least: float) -> pa.T
 
 
 def linked_vectors(vectors: DataFrame, least_cosine: float, id_col: str = "vec_id", label: str = "label") -> DataFrame:
-    """Per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+    """Per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``, ``is_first``.
 
     Two vectors are linked if their labels are equal and their cosine is
     ``least_cosine`` or more. Vectors that are NULL, zero, without a label or
     with a NULL, infinite or undefined component link with nothing, as do
     vectors of different lengths. Equal vectors are compared once and counted
     as often as they occur. ``component_id`` is the smallest id of a component,
-    NULL if none of its vectors has an id. ``kept`` marks one row of each
-    component, with that id. Rows with repeated or NULL ids count one by one.
+    NULL if none of its vectors has an id. ``kept`` marks the vectors with that
+    id: several if it is repeated, none if it is NULL. ``is_first`` marks one
+    row of each component in every case. Rows with repeated or NULL ids count
+    one by one.
     """
     if not 0 < least_cosine < 1:
         raise ValueError("the cosine must lie between 0 and 1")
@@ -173,12 +175,13 @@ def linked_vectors(vectors: DataFrame, least_cosine: float, id_col: str = "vec_i
     firsts = stored(classes.groupBy("component").agg(F.min("first").alias("kept")), "kept-vectors")
     classes = stored(classes.drop("first").join(firsts, "component"), "vector-components")
     single = rows.where("NOT sound").select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept")
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("is_first")
     )
     linked = rows.where("sound").join(classes, ["label", "vector"]).select(
-        "vec_id", "n_links", F.col("kept.vec_id").cast("long").alias("component_id"), (F.col("row") == F.col("kept.row")).alias("kept")
+        "vec_id", "n_links", F.col("kept.vec_id").cast("long").alias("component_id"), (F.col("row") == F.col("kept.row")).alias("is_first")
     )
-    return linked.union(single)
+    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept")
+    return linked.union(single).select("vec_id", "n_links", "component_id", kept, "is_first")
 
 
 def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -86,7 +86,9 @@ def test_vectors_with_null_and_repeated_ids(spark):
     rows = [(None, [1.0, 0.0], 0), (7, near, 0), (7, near, 0), (None, far, 0), (None, None, 0)]
     found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98).collect()
     key = lambda r: tuple(-1 if v is None else v for v in r)
-    assert sorted(map(key, found)) == [(-1, 0, -1, 1), (-1, 0, -1, 1), (-1, 2, 7, 0), (7, 2, 7, 0), (7, 2, 7, 1)]
+    assert sorted(map(key, found)) == [
+        (-1, 0, -1, 0, 1), (-1, 0, -1, 0, 1), (-1, 2, 7, 0, 0), (7, 2, 7, 1, 0), (7, 2, 7, 1, 1),
+    ]
 
 
 def test_one_document_of_each_group_survives(spark, documents):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 
@@ -90,6 +91,34 @@ def test_main_text_inside_wrappers_named_like_furniture(name, tag):
     assert main_text(f"<body><form id=page>{text}</form>") == f"{PROSE}\n{PROSE}"
 
 
+@pytest.mark.parametrize("body", ["<article><h1>Flood</h1><p>{}</p></article>", "<div><h1>Flood</h1><p>{}</p></div>"])
+@pytest.mark.parametrize(
+    "extra",
+    [
+        "<article class='comment-body'><p>{}</p><p>{}</p></article>",
+        "<section id=comments><article class=comment><p>{}</p></article><p>{}</p></section>",
+        "<div class='related posts'><article><h3>Storm</h3><p>{}</p></article></div>",
+        "<div class=cookie-notice><p>{}</p><p>{}</p><p>{}</p><p>{}</p><p>{}</p></div>",
+    ],
+)
+def test_main_text_leaves_extras_out_whatever_they_hold(body, extra):
+    extra = extra.replace("{}", PROSE)
+    for page in (body.format(PROSE) + extra, extra + body.format(PROSE)):
+        assert main_text(f"<html class=comments-open><body class=has-cookie-notice>{page}") == f"Flood\n{PROSE}"
+
+
+def test_main_text_leaves_a_long_sidebar_out():
+    page = f"<body><article><p>{PROSE}</p></article><div class=sidebar>{f'<p>{PROSE}</p>' * 9}</div>"
+    assert main_text(page) == PROSE
+    assert main_text(f"<body><div class=sidebar><p>{PROSE}</p></div>") == PROSE
+
+
+def test_main_text_of_deeply_nested_pages_takes_little_time():
+    start = time.process_time()
+    assert main_text("<div>" * 20_000 + "deep" + "</section>" * 20_000) == "deep"
+    assert time.process_time() - start < 1
+
+
 def test_main_text_covers_all_parts_of_an_article():
     one, two = f"<article><h2>One</h2>{f'<p>{PROSE}' * 4}</article>", f"<article><h2>Two</h2>{f'<p>{PROSE}' * 2}</article>"
     more = "<ul>" + "<li><a href=/>More news</a>" * 9 + "</ul>"
