@@ -1,11 +1,10 @@
 """Event-time windowed aggregates over arriving source files.
 
 Both streams aggregate tumbling windows under a watermark and write each
-window to a Parquet sink once it is final (append mode). When the input is
+window to their sink once it is final (append mode). When the input is
 finite and fully drained, the windows still open under the watermark are
-final too; ``flush_open_windows`` computes exactly those from the source
-tail, so sink plus flush equals the batch answer for rows within the
-lateness bound.
+final too; ``open_windows`` computes exactly those from the source tail, so
+both together equal the batch answer for rows within the lateness bound.
 """
 
 from __future__ import annotations
@@ -17,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepsake.functions.timecols import MICROS_PER_HOUR, to_micros, ts_lit
+from keepsake.sources.archive import Archive
 from keepsake.sources.feeds import LOGIN_HISTORY, QUERY_HISTORY
 from keepsake.sources.storage import path_exists
 from keepsake.streaming.archive_stream import feed_schema
 
+ALERTS = "failed_login_alerts"
+
 
 def _run(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     q = (
@@ -78,21 +80,13 @@ def failed_login_alerts(rows: DataFrame, min_failures: int) -> DataFrame:
     )
 
 
-def flush_open_windows(
-    spark: SparkSession,
-    sink_rows: DataFrame,
-    source: DataFrame,
-    time_col: str,
-    window_micros: int,
-    watermark: int | None,
-    aggregate,
-    keys: list[str],
+def open_windows(
+    sink_rows: DataFrame, source: DataFrame, time_col: str, window_micros: int, watermark: int | None, aggregate, keys: list[str]
 ) -> DataFrame:
-    """Final windows from the sink plus the ones still open at end of input.
+    """The windows that were still open when the input ended, computed from the source's last rows.
 
     Only source rows whose window ends after the final watermark are read
-    (a pushed-down time filter), and windows the sink already holds are not
-    recomputed.
+    (a pushed-down time filter), and windows the sink already holds are left out.
     """
     tail = source
     if watermark is not None:
@@ -102,8 +96,7 @@ def flush_open_windows(
     for k in keys:
         c = extra[k].eqNullSafe(sink_rows[k])
         cond = c if cond is None else cond & c
-    missing = extra.join(sink_rows.select(*keys), cond, "left_anti")
-    return sink_rows.unionByName(missing)
+    return extra.join(sink_rows.select(*keys), cond, "left_anti")
 
 
 def hourly_query_counts_stream(
@@ -119,10 +112,11 @@ def hourly_query_counts_stream(
     agg = hourly_counts(rows.withWatermark("start_time", f"{lateness_hours} hours"))
     q = _run(agg, sink, checkpoint)
     batch = spark.read.schema(feed_schema(QUERY_HISTORY)).parquet(source_path).where(F.col("start_time").isNotNull())
-    return flush_open_windows(
-        spark, spark.read.parquet(sink), batch, "start_time", MICROS_PER_HOUR, _watermark_micros(spark, q, checkpoint),
-        hourly_counts, ["window_start", "warehouse_name"],
-    )
+    done = spark.read.parquet(sink)
+    return done.unionByName(open_windows(
+        done, batch, "start_time", MICROS_PER_HOUR, _watermark_micros(spark, q, checkpoint), hourly_counts,
+        ["window_start", "warehouse_name"],
+    ))
 
 
 def failed_login_alert_stream(
@@ -130,20 +124,41 @@ def failed_login_alert_stream(
     lateness_days: int = 4, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream alerts for users with ``min_failures`` or more failed logins in a
-    15-minute window; repeated event ids count once."""
+    15-minute window; repeated event ids count once.
+
+    Alerts go to an archive under ``sink``, one per user and window: those of
+    closed windows as the stream runs, those of windows still open when the
+    input ends right after it. Later runs do not repeat them.
+    """
     reader = spark.readStream.schema(feed_schema(LOGIN_HISTORY))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    store, keys = Archive(spark, sink), ["user_name", "window_start"]
 
     def failures(df: DataFrame) -> DataFrame:
         return df.where((F.col("is_success") == "NO") & F.col("event_timestamp").isNotNull())
 
+    def deliver(alerts: DataFrame, batch_id: int) -> None:
+        # even stamps are the stream's batches; one that is repeated after a restart was delivered before
+        if any(b.stamp == 2 * batch_id for b in store.batches(ALERTS)):
+            return
+        if store.exists(ALERTS):
+            alerts = alerts.join(store.read(ALERTS).select(*keys), keys, "left_anti").select(*alerts.columns)
+        store.append(ALERTS, alerts, 2 * batch_id, check_stamp=False)
+
     rows = failures(reader.parquet(source_path)).withWatermark("event_timestamp", f"{lateness_days} days")
     rows = rows.dropDuplicatesWithinWatermark(["event_id"])
-    q = _run(failed_login_alerts(rows, min_failures), sink, checkpoint)
+    query = (
+        failed_login_alerts(rows, min_failures).writeStream.outputMode("append").foreachBatch(deliver)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
     batch = failures(spark.read.schema(feed_schema(LOGIN_HISTORY)).parquet(source_path))
-    batch = batch.dropDuplicates(["event_id"])
-    return flush_open_windows(
-        spark, spark.read.parquet(sink), batch, "event_timestamp", 15 * 60 * 1_000_000, _watermark_micros(spark, q, checkpoint),
-        lambda df: failed_login_alerts(df, min_failures), ["user_name", "window_start"],
-    )
+    once = lambda df: failed_login_alerts(df.dropDuplicates(["event_id"]), min_failures)
+    if not store.exists(ALERTS):
+        store.append(ALERTS, once(batch), 1)
+        return store.read(ALERTS)
+    watermark = _watermark_micros(spark, query, checkpoint)
+    still_open = open_windows(store.read(ALERTS), batch, "event_timestamp", 15 * 60 * 1_000_000, watermark, once, keys)
+    store.append(ALERTS, still_open, store.latest_stamp(ALERTS) | 1, check_stamp=False)
+    return store.read(ALERTS)
