@@ -14,7 +14,16 @@ from keepsake.operators.word_sets import similar_sets
 from keepsake.plans import cost as C
 from keepsake.plans import performance as P
 from keepsake.plans import security as S
-from keepsake.sources.feeds import LOGIN_HISTORY, QUERY_HISTORY, WAREHOUSE_METERING_HISTORY
+from keepsake.plans.governance import revocations_missed, unused_objects
+from keepsake.sources.feeds import (
+    ACCESS_HISTORY,
+    GRANTS_TO_USERS,
+    LOGIN_HISTORY,
+    OBJECT_DEPENDENCIES,
+    QUERY_HISTORY,
+    TAG_REFERENCES,
+    WAREHOUSE_METERING_HISTORY,
+)
 from keepsake.streaming.archive_stream import feed_schema
 
 T0 = datetime(2026, 11, 1, tzinfo=timezone.utc)
@@ -225,3 +234,43 @@ def test_marks_of_a_missing_table_are_null(spark, workdir):
     assert got[("stg_login_history", "event_timestamp")][0] is not None
     assert got[("stg_login_history", "archived_at")][0].year == 1900
     assert [v for (table, _), v in got.items() if table == "stg_tag_references"] == [(None, False)] * 2
+
+
+def test_unused_objects_are_known_but_in_no_statement(spark, workdir):
+    tags = [dict(object_id=1, object_name="A"), dict(object_id=1, object_name="A2"), dict(object_id=2, object_name="B")]
+    tags += [dict(object_id=3, object_name="C", object_deleted=T0), dict(object_id=None, object_name="X")]
+    edges = [dict(referenced_object_id=4, referenced_object_name="D", referencing_object_id=5, referencing_object_name="E")]
+    edges += [dict(referenced_object_id=None, referenced_object_name="gone", referencing_object_id=6, referencing_object_name="F")]
+    reads = [dict(direct_objects_accessed='[{"objectId": 2}, {"objectName": "x"}]', base_objects_accessed="[]", objects_modified="no list")]
+    reads += [dict(base_objects_accessed='[{"objectId": 4}]'), dict(objects_modified='[{"objectId": 6}]'), dict()]
+    for name, feed, rows in (("tag_references", TAG_REFERENCES, tags), ("object_dependencies", OBJECT_DEPENDENCIES, edges),
+                             ("access_history", ACCESS_HISTORY, reads)):
+        write_table(spark, workdir, name, feed_schema(feed), rows)
+    assert sorted(map(tuple, unused_objects(spark, workdir).collect())) == [(1, "A"), (5, "E")]
+
+
+def test_revocations_missed_are_those_of_grants_stored_as_active(spark):
+    schema = feed_schema(GRANTS_TO_USERS)
+    table = lambda *rows: spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    grant = lambda role, gone=None, by="ADMIN": dict(created_on=T0, role=role, grantee_name="u", granted_by=by, deleted_on=gone)
+    later = T0 + timedelta(days=9)
+    source = table(grant("a", later), grant("b", later), grant("c"), grant("d", later), grant("e", later, None))
+    # b was stored with its revocation, d was never stored, e has no grantor
+    stored = table(grant("a"), grant("a"), grant("b"), grant("b", later), grant("c"), grant("e", None, None))
+    assert sorted(r.role for r in revocations_missed(source, stored).collect()) == ["a", "e"]
+
+
+def test_dormant_users_hold_a_role_but_have_not_logged_in(spark, workdir):
+    now, day = datetime(2026, 12, 31, tzinfo=timezone.utc), timedelta(days=1)
+    users = {"old": now - 31 * day, "edge": now - 30 * day, "new": now - day, "never": None, "gone": None, "failed": None}
+    grants = [dict(role=r, grantee_name=u, created_on=T0, deleted_on=now if u == "gone" else None) for u in users for r in ("r1", "r2", "r1")]
+    attempts = [dict(event_id=i, user_name=u, event_timestamp=t, is_success="YES") for i, (u, t) in enumerate(users.items()) if t]
+    attempts += [dict(event_id=50, user_name="failed", event_timestamp=now - day, is_success="NO")]
+    attempts += [dict(event_id=51, user_name="old", event_timestamp=now - 50 * day, is_success="YES")]
+    write_table(spark, workdir, "grants_to_users", feed_schema(GRANTS_TO_USERS), grants)
+    write_table(spark, workdir, "login_history", feed_schema(LOGIN_HISTORY), attempts[::2])
+    write_table(spark, workdir, "stg_login_history", feed_schema(LOGIN_HISTORY).add("archived_at", "timestamp"), attempts[1::2])
+    found = S.dormant_users(spark, workdir, as_of=now).collect()
+    assert sorted((r.grantee_name, r.last_login is None, r.active_roles) for r in found) == [
+        ("failed", True, 2), ("never", True, 2), ("old", False, 2),
+    ]
