@@ -5,16 +5,21 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsake.llm.tables import read
 from keepsake.llm.textstats import SYMBOLS, count_of, repeated_words, word_chars
 
-#: How a finished line may end.
-LINE_ENDS = tuple(c.encode() for c in ".!?:;,\"')]}…”’»。！？」')")
+#: How a finished line may end: what closes a sentence, a bracket or a quotation in any script.
+LINE_ENDS = frozenset(
+    regex.findall(r"[\p{Sentence_Terminal}\p{Pe}\p{Pf}\p{Pi},;:،؛、…\"']", "".join(map(chr, (*range(0xD800), *range(0xE000, 0x20000)))))
+)
+#: How an entry of a list may begin: a number, or a mark with a space after it.
+LIST_ENTRY = regex.compile(r"\s*(?:\p{N}|[-*+•‣◦–—]\s)")
 #: Signs between the entries of a menu.
-SEPARATORS = re.compile(r"[|»›•·→]".encode())
+SEPARATORS = re.compile(b"|".join(re.escape(sign.encode()) for sign in "|»›•·→"))
 #: Phrases of page furniture, in lower case, as whole words.
 BOILERPLATE = re.compile(
     rb"(?<![\w\x80-\xff])(?:"
@@ -38,6 +43,12 @@ FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_rep
 RESULT = f"struct<{FIELDS.replace(' long', ':long')},base_failed:boolean,kept:boolean,text:string>".replace(", ", ",")
 
 
+def is_fragment(line: bytes) -> bool:
+    """Whether a short line is neither a finished one nor an entry of a list."""
+    text = line.decode("utf-8", "replace")
+    return text.rstrip()[-1:] not in LINE_ENDS and not LIST_ENTRY.match(text)
+
+
 def failed_rule(line: bytes, words: int) -> str | None:
     """The rule that a line of ``words`` words breaks, if any."""
     if 10 * count_of(line, SYMBOLS) > len(line) or 3 * count_of(line, b"!?") > 2 * words + 4:
@@ -45,7 +56,7 @@ def failed_rule(line: bytes, words: int) -> str | None:
     signs = len(SEPARATORS.findall(line))
     if signs >= 2 and 5 * signs >= words:
         return "navigation"
-    if words < FRAGMENT_WORDS and not line.rstrip().endswith(LINE_ENDS):
+    if words < FRAGMENT_WORDS and is_fragment(line):
         return "punctuation"
     if words <= BOILERPLATE_WORDS:
         phrases = BOILERPLATE.findall(line.lower())

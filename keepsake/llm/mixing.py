@@ -112,9 +112,10 @@ def mix(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def words_taken(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: how many of its words the mix takes, repeats counted.
 
-    ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``. NULL and
-    empty texts have size 0 and are never taken; a NULL source is a source;
-    repeated rows count one by one. Other columns are ignored.
+    ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, and
+    ``first_slot``: the block of the mix that first takes from it, NULL if none
+    does. NULL and empty texts have size 0 and are never taken; a NULL source
+    is a source; repeated rows count one by one. Other columns are ignored.
     """
     slim = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     # Stored first: numbering reads its input twice, and the texts should be read once.
@@ -122,10 +123,10 @@ def words_taken(docs: DataFrame) -> DataFrame:
     # Rows are told apart by what they hold and only then by their place, so that reruns agree.
     rows = stored(numbered(slim, "row", F.col("doc_id"), F.col("source"), F.col("size")), "sizes")
     mixed, sources = mix(rows.withColumn("key", F.col("row")))
-    taken = mixed.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = mixed.groupBy("row").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     own = rows.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
     return own.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 

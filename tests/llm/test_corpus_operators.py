@@ -117,6 +117,16 @@ def test_mix_meets_its_targets(spark, documents):
     assert kept.columns == documents("x").columns and kept.where("doc_id = 301").count() == 3
 
 
+def test_the_mix_takes_every_source_at_an_even_pace(spark, documents):
+    docs = documents(*[(i, "w " * 500, "ab"[i % 2]) for i in range(2400)])
+    rows = mixing.words_taken(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
+    assert all((r.first_slot is None) == (r.taken == 0) for r in rows)
+    for source, target in (("a", 400_000), ("b", 800_000)):
+        first = sorted(r.first_slot for r in rows if r.source == source and r.taken)
+        # low-discrepancy points are at most a few of the source's blocks early or late
+        assert all(abs(slot * target / 1_200_000 - 500 * k / mixing.BLOCK_WORDS) <= 8 for k, slot in enumerate(first))
+
+
 def test_mix_does_not_depend_on_the_files(documents):
     docs = documents(*[(i, f"{i} " * (i * 37 % 500), "abc"[i % 3]) for i in range(200)])
     one, other = (mixing.mixed_documents(d).collect() for d in (docs.coalesce(1), docs.orderBy("text").repartition(5)))

@@ -63,6 +63,25 @@ def test_cleaned_documents_keep_their_columns(documents):
     assert clean_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "नदी आज सुबह फिर बढ़ गई।\nगाँव में कोई हैरान नहीं था।\nबारिश तीन दिन से हो रही है।\nस्कूल बंद हैं।",
+        "هل ارتفع النهر هذا الصباح؟\nمن رأى الجسر القديم اليوم؟\nمتى تفتح المدرسة أبوابها؟",
+        "200 g flour\n2 large eggs\n1 pinch of salt\n- butter for the tin\n\u2022 a little sugar",
+    ],
+)
+def test_clean_texts_of_other_scripts_and_lists_stay(documents, text):
+    (row,) = judge_lines(documents(text)).collect()
+    assert row.kept and row.text == text
+
+
+def test_a_very_long_text_is_judged_as_a_whole(documents):
+    good = "\n".join(f"Line {i} ends {7 * i} words after {13 * i} began." for i in range(40_000))
+    (row,) = clean_documents(documents(good + "\nHome")).collect()
+    assert row.text == good
+
+
 def test_main_text_leaves_page_furniture_out():
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>"
