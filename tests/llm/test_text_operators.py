@@ -7,6 +7,7 @@ import random
 import time
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from keepsake.llm.line_cleaning import clean_documents, judge_lines
 from keepsake.llm.main_text import extract, main_text
@@ -176,8 +177,23 @@ def test_segmentations_match_trying_all(model_file):
 
     for word in (" the", " thinking", " of it", " stable."):
         best = sorted(every(word.replace(" ", "\u2581")), reverse=True)[:4]
-        assert [s for s, _ in lattice.search(word)] == pytest.approx(best)
-        assert lattice.encode(word[1:])[1] == pytest.approx(best)
+        assert [s for s, _ in lattice.search(word)] == pytest.approx(best, rel=1e-13)
+        assert lattice.encode(word[1:])[1] == pytest.approx(best, rel=1e-13)
+
+
+def test_best_segmentation_is_nearly_always_the_vocabularys_own(spark, model_file):
+    own = SentencePieceProcessor(model_file=model_file)
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    lattice = PieceLattice(model_file)
+    words = [w for r in docs.where("text IS NOT NULL").collect() for w in r.text.split()]
+    same = sum(lattice.encode(w)[0].tolist() == own.encode(w) for w in words)
+    assert same >= 0.998 * len(words) > 0
+
+
+def test_no_text_gives_no_segmentation_and_equal_scores_keep_one_order(documents, model_file):
+    assert encode_documents(documents("a").limit(0), model_file).count() == 0
+    first, second = encode_documents(documents("llll \u6f22\u5b57", "llll \u6f22\u5b57"), model_file).drop("doc_id").collect()
+    assert first == second
 
 
 def test_encoding_restores_every_text(documents, model_file):
