@@ -9,13 +9,13 @@ the share of all hosts where the host has none.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsake.llm.tables import read, stored
 
-#: Path segments that are told apart; what follows them counts as one.
-DEPTH = 3
 #: Least share of its parent's addresses, and least number, with which a segment value stays fixed.
 FIXED_SHARE = 0.05
 FIXED_ROWS = 5
@@ -51,24 +51,35 @@ def matching_rule(host: Column, path: Column, rules: dict[str, bool]) -> Column:
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template`` to a stored table with ``host`` and ``path``."""
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH + 1)
-    rows = urls.withColumns({"parts": parts, "template": F.lit("")})
-    for level in range(DEPTH + 1):
-        part = F.get("parts", F.lit(level))
-        if level == DEPTH:
-            return rows.withColumn("template", F.when(part.isNotNull(), F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("parts")
-        rows = rows.withColumn("part", part)
-        counts = rows.where("part IS NOT NULL").groupBy("host", "template", "part").agg(F.count("*").alias("n"))
-        counts = stored(counts, "segments")
-        above = counts.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        fixed = counts.join(above, ["host", "template"]).where(
-            (F.col("n") >= FIXED_ROWS) & (F.col("n") >= FIXED_SHARE * F.col("all"))
+    """Add ``template`` to a stored table with ``host`` and ``path``.
+
+    Paths are followed segment by segment, each different one once. A branch
+    ends, with ``/**`` for what is left, where no segment can stay fixed any
+    more: it has too few addresses, or all of them go on alike.
+    """
+    key, done = ["host", "template"], []
+    live = urls.groupBy("host", "path").agg(F.count("*").alias("n"))
+    live = live.select("host", "path", "n", F.lit("").alias("template"), F.regexp_replace("path", "^/", "").alias("rest"))
+    while True:
+        live = stored(live, "open-paths")
+        open_ = live.where("rest IS NOT NULL").groupBy(*key).agg(
+            F.sum("n").alias("all"), (F.min("rest") != F.max("rest")).alias("differ")
+        )
+        open_ = stored(open_.where(F.col("differ") & (F.col("all") >= FIXED_ROWS)).select(*key, "all"), "open-branches")
+        left = F.when(F.col("rest").isNull(), "").otherwise("/**")
+        ended = live.where("rest IS NULL").unionByName(live.where("rest IS NOT NULL").join(open_, key, "left_anti"))
+        done.append(stored(ended.select("host", "path", F.concat("template", left).alias("template")), "path-templates"))
+        if open_.isEmpty():
+            return urls.join(reduce(DataFrame.union, done), ["host", "path"])
+        part, slash = F.substring_index("rest", "/", 1), F.instr("rest", "/")
+        rows = live.where("rest IS NOT NULL").join(open_, key).withColumns(
+            {"part": part, "rest": F.when(slash > 0, F.expr("substring(rest, instr(rest, '/') + 1)"))}
         )
-        fixed = stored(fixed.select("host", "template", "part", F.lit(True).alias("fixed")), "fixed-segments")
-        rows = rows.join(fixed, ["host", "template", "part"], "left")
-        step = F.when(F.col("part").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "part")).otherwise("/*")
-        rows = rows.withColumn("template", F.concat("template", step)).drop("part", "fixed")
+        counts = rows.groupBy(*key, "part", "all").agg(F.sum("n").alias("rows"))
+        fixed = counts.where((F.col("rows") >= FIXED_ROWS) & (F.col("rows") >= FIXED_SHARE * F.col("all")))
+        rows = rows.join(fixed.select(*key, "part", F.lit(True).alias("fixed")), [*key, "part"], "left")
+        step = F.when(F.col("fixed"), F.concat(F.lit("/"), "part")).otherwise("/*")
+        live = rows.select("host", "path", "n", F.concat("template", step).alias("template"), "rest")
 
 
 def template_purity(urls: DataFrame) -> DataFrame:

@@ -187,3 +187,16 @@ def test_address_rules_and_templates(spark):
     ]
     assert {r.verdict for r in rows[7:67]} == {"block"} and len({r.template for r in rows[67:]}) == 1
     assert {r.verdict for r in rows[67:]} == {"block"}
+
+
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    rules = {"a.com/x/y/z/good/1": True, "a.com/x/y/z/bad/1": False}
+    urls = [f"http://a.com/x/y/z/{part}/{i}" for part in ("good", "bad") for i in range(1, 200)]
+    rows = judge(spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], PAGE), rules).collect()
+    free = {(r.path.split("/")[4], r.template, r.verdict) for r in rows if r.rule is None}
+    assert len(rows) == len(urls)
+    assert free == {("good", "/x/y/z/good/*", "allow"), ("bad", "/x/y/z/bad/*", "block")}
+
+
+def test_no_address_gives_no_verdict(spark):
+    assert judge(spark.createDataFrame([], PAGE), RULES).count() == 0
