@@ -1,12 +1,13 @@
-"""Exact comparison of word sets inside candidate buckets, in tiles of bounded size."""
+"""Links between similar word sets: short ones by the words they share, long ones compared inside candidate buckets."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepsake.sources.storage import stored
@@ -15,6 +16,46 @@ from keepsake.sources.storage import stored
 PART_MEMBERS = 1024
 #: Words counted at a time inside a tile.
 WORDS_AT_ONCE = 2048
+#: Subsets that are listed for one short word set.
+MOST_SUBSETS = 128
+
+
+def _most_left_out(size: int, least: float) -> int:
+    """How many of its ``size`` words a set may have that a similar set lacks."""
+    return max(out for out in range(size) if out == 0 or (size - out) / size >= least)
+
+
+def longest_short_set(least: float) -> int:
+    """The largest size at which a set has few enough subsets to list all that a similar set can share with it."""
+    subsets = lambda size: sum(comb(size, out) for out in range(_most_left_out(size, least) + 1))
+    return max(size for size in range(1, MOST_SUBSETS) if subsets(size) <= MOST_SUBSETS)
+
+
+def similar_short_sets(sets: DataFrame, least: float) -> DataFrame:
+    """``a``, ``b``: links that join all similar word sets of at most ``longest_short_set(least)`` words.
+
+    ``sets`` has a number ``node`` and distinct ``words`` (array of longs) per
+    set. Two sets are similar because of the words they share, and these are a
+    subset of both. So every set lists its subsets that are large enough, and
+    sets meet at equal ones; no two sets are compared. At each subset the set
+    with the fewest other words is similar to all that are similar to any.
+    """
+    longest = longest_short_set(least)
+    size = F.size("words")
+    whole = F.aggregate("words", F.lit(0).cast("long"), lambda key, word: key.bitwiseXOR(word))
+    level = sets.where(size <= longest).select("node", "words", whole.alias("key"), F.lit(0).alias("out"), F.lit(-1).alias("last"))
+    subsets = level
+    for out in range(1, _most_left_out(longest, least) + 1):
+        level = level.where((size - out) / size >= least).select("node", "words", "key", "last", F.posexplode("words").alias("at", "word"))
+        level = level.where("at > last").select(
+            "node", "words", F.col("key").bitwiseXOR(F.col("word")).alias("key"), F.lit(out).alias("out"), F.col("at").alias("last")
+        )
+        subsets = subsets.union(level)
+    subsets = subsets.select("node", "key", "out", (size - F.col("out")).alias("shared"))
+    first = F.min(F.struct("out", "node")).over(Window.partitionBy("key", "shared"))
+    met = subsets.withColumn("first", first).where("node != first.node")
+    similar = F.col("shared") / (F.col("shared") + F.col("out") + F.col("first.out")) >= least
+    return met.where(similar).select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def _similar(words: list[np.ndarray], least: float) -> np.ndarray:

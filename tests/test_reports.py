@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from keepsake.functions.text import fingerprint
-from keepsake.operators.word_sets import similar_sets
+from keepsake.operators.word_sets import longest_short_set, similar_sets, similar_short_sets
 from keepsake.plans import cost as C
 from keepsake.plans import performance as P
 from keepsake.plans import security as S
@@ -119,6 +119,36 @@ def test_all_word_sets_of_a_bucket_are_compared(spark, part_members):
     assert groups(links) == groups(pairs) and len(pairs) > 10
 
 
+@pytest.mark.parametrize("least", [0.6, 0.8, 1.0])
+def test_short_word_sets_meet_at_the_words_they_share(spark, least):
+    rng = np.random.default_rng(5)
+    longest = longest_short_set(least)
+    sets = [set(rng.choice(16, rng.integers(1, min(longest, 14) + 1), replace=False).tolist()) for _ in range(150)]
+    rows = [(i, [w * 7_777_777_777_777 + 3**w for w in words]) for i, words in enumerate(sets)]
+    links = [tuple(r) for r in similar_short_sets(spark.createDataFrame(rows, "node long, words array<long>"), least).collect()]
+    near = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= least
+    assert all(near(a, b) for a, b in links)
+    group = list(range(150))
+    for a, b in links:
+        group = [group[a] if g == group[b] else g for g in group]
+    pairs = [(a, b) for a in range(150) for b in range(a) if near(a, b)]
+    assert pairs and all(group[a] == group[b] for a, b in pairs)
+
+
+def test_near_duplicates_of_tables_that_share_most_columns(spark, workdir):
+    # made-up statements: every table has a short statement with one column less, and one just past the short ones;
+    # signatures of a single band would miss most of the short pairs
+    texts = [f"select a{n}, b{n}, c{n}, d{n}{e} from t{n}" for n in range(60) for e in ("", f", e{n}")]
+    rows = [{"query_id": t, "query_text": t, "start_time": T0} for t in texts]
+    long = " ".join(f"w{i}" for i in range(longest_short_set(0.8)))
+    rows += [{"query_id": t, "query_text": t, "start_time": T0} for t in (f"select {long}", f"select {long} more")]
+    write_table(spark, workdir, "query_history", feed_schema(QUERY_HISTORY), rows)
+    sizes = {}
+    for r in P.near_duplicate_queries(spark, workdir, bands=16, rows_per_band=4).collect():
+        sizes.setdefault(r.cluster_id, []).append(r.fingerprint)
+    assert len(sizes) == 61 and all(len(c) == 2 for c in sizes.values())
+
+
 def test_approx_percentiles_within_rank_bound(spark, workdir):
     rng = np.random.default_rng(7)
     vals = rng.integers(1, 10_000, 3000)
