@@ -23,6 +23,26 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"))
 
 
+def text_key(text: Column) -> Column:
+    """What a text is known by: half of its SHA-256, as 16 bytes, since every word of the text stores it again."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word`` and ``times`` for each distinct word in ``words``, beside the other columns.
+
+    Equal words are counted in the sorted words of their own text, so no task
+    has to keep the words of many texts at once.
+    """
+    words, starts = F.col("words"), F.col("starts")
+    begins = lambda at: (at == 0) | (F.get(words, at) != F.get(words, at - 1))
+    texts = texts.where(F.size("words") > 0).withColumn("words", F.array_sort("words"))
+    texts = texts.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("words") - 1), begins))
+    times = lambda at, i: (F.coalesce(F.get(starts, i + 1), F.size(words)) - at).cast("long")
+    runs = F.transform(starts, lambda at, i: F.struct(F.get(words, at).alias("word"), times(at, i).alias("times")))
+    return texts.withColumn("run", F.explode(runs)).select("*", "run.*").drop("words", "starts", "run")
+
+
 def index_statements(index: Archive, statements: DataFrame, stamp: int) -> bool:
     """Add a batch of statements (``query_id``, ``query_text``), unless its stamp was indexed before.
 
@@ -33,13 +53,13 @@ def index_statements(index: Archive, statements: DataFrame, stamp: int) -> bool:
     known = lambda table: any(b.stamp == stamp for b in index.batches(table))
     if known(TEXTS):
         return False
-    texts = statements.where("query_text IS NOT NULL").groupBy(F.sha2("query_text", 256).alias("text_key"))
+    texts = statements.where("query_text IS NOT NULL").groupBy(text_key(F.col("query_text")).alias("text_key"))
     texts = texts.agg(F.min("query_id").alias("query_id"), F.count(F.lit(1)).alias("statements"), F.first("query_text").alias("text"))
     texts = texts.withColumn("words", words(F.col("text")))
     if not known(POSTINGS):
         new = texts.join(index.read(TEXTS).select("text_key"), "text_key", "left_anti") if index.exists(TEXTS) else texts
-        postings = new.select("text_key", F.size("words").alias("text_words"), F.explode("words").alias("word"))
-        postings = postings.groupBy("word", "text_key", "text_words").agg(F.count(F.lit(1)).alias("times"))
+        postings = word_counts(new.select("text_key", F.size("words").alias("text_words"), "words"))
+        postings = postings.select("word", "text_key", "text_words", "times")
         postings = postings.repartitionByRange("word", "text_key").sortWithinPartitions("word", "text_key")
         index.append(POSTINGS, postings, stamp, check_stamp=False, rebalance=False)
     counted = texts.select("text_key", "query_id", "statements", F.size("words").alias("text_words"))

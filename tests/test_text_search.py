@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from keepsake.plans.text_search import POSTINGS, TEXTS, index_statements, search_statements
+from keepsake.plans.text_search import POSTINGS, TEXTS, index_statements, search_statements, word_counts
 from keepsake.sources.archive import Archive
 
 TEXTS_OF = [
@@ -66,3 +66,22 @@ def test_a_batch_that_died_half_way_is_indexed_once(spark, workdir):
     index.append(POSTINGS, other.read(POSTINGS), 1)  # all that the first attempt left
     assert index_statements(index, table, 1)
     assert index.read(POSTINGS).count() == 3 and index.read(TEXTS).count() == 1
+
+
+def test_words_are_counted_within_their_own_text(spark):
+    texts = {1: "b a b c a b", 2: "", 3: "x", 4: "x " * 5000 + "y"}
+    table = spark.createDataFrame([(i, t.split()) for i, t in texts.items()], "id int, words array<string>")
+    counted = word_counts(table)
+    want = {(i, w, n) for i, t in texts.items() for w, n in Counter(t.split()).items()}
+    assert sorted(map(tuple, counted.collect())) == sorted(want)
+    # no task collects the words of all its texts to count them
+    assert "Aggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stored_word_costs_few_bytes(spark, workdir):
+    rows = [(f"q{i}", f"select column_{i} from people") for i in range(2000)]
+    index = Archive(spark, workdir)
+    index_statements(index, spark.createDataFrame(rows, "query_id string, query_text string"), 1)
+    stored = index.read(POSTINGS)
+    assert stored.count() == 5 * 2000  # select, column, the number, from, people
+    assert {r[0] for r in stored.selectExpr("octet_length(text_key)").distinct().collect()} == {16}
